@@ -9,8 +9,10 @@ take the parameters explicitly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplens.operators import stats
+from shoplens.operators import documents, pricing, reports, search, stats
+from shoplens.operators.search import FilterItem, SortItem
 from shoplens.sources.tables import read_shop
 
 # Cut-off for the windowed ("last year", "last month", "last two weeks") figures.
@@ -67,3 +69,194 @@ def order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def manager_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats.manager_load(read_shop(spark, base_dir))
+
+
+# --- search and lookups -------------------------------------------------------
+
+
+def _ids(df: DataFrame) -> DataFrame:
+    return df.select("id")
+
+
+def products_in_category_equal(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = read_shop(spark, base_dir)
+    return _ids(search.filter_rows(shop, "products", [FilterItem("category_id", "=", "5")]))
+
+
+def products_not_in_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = read_shop(spark, base_dir)
+    return _ids(search.filter_rows(shop, "products", [FilterItem("category_id", "!=", "5")]))
+
+
+def products_priced_from(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = read_shop(spark, base_dir)
+    return _ids(search.filter_rows(shop, "products", [FilterItem("price", ">=", "100")]))
+
+
+def orders_created_after(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = read_shop(spark, base_dir)
+    return _ids(search.filter_rows(shop, "orders",
+                                   [FilterItem("creation_time", "after", "2026-06-01T00:00:00")]))
+
+
+def customers_with_last_name_fragment(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = read_shop(spark, base_dir)
+    return _ids(search.filter_rows(shop, "customers", [FilterItem("last_name", "contains", "VAN")]))
+
+
+def products_without_image(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = read_shop(spark, base_dir)
+    return _ids(search.filter_rows(shop, "products", [FilterItem("image_url", "isEmpty")]))
+
+
+def orders_with_status_in(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = read_shop(spark, base_dir)
+    return _ids(search.filter_rows(shop, "orders",
+                                   [FilterItem("status", "isAnyOf", ["completed", "cancelled"])]))
+
+
+def returns_by_customer_email_or_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = read_shop(spark, base_dir)
+    items = [FilterItem("order__customer__email", "startsWith", "ADA."), FilterItem("quantity", ">", "3")]
+    return _ids(search.filter_rows(shop, "returns", items, logic="or"))
+
+
+def product_search_page(spark: SparkSession, base_dir: str) -> DataFrame:
+    res = search.search(read_shop(spark, base_dir), "products",
+                        [FilterItem("manufacturer", "startsWith", "nor"), FilterItem("price", ">", "50")],
+                        logic="and", sort=[SortItem("price", "desc")], page=0, page_size=10)
+    return res.page_with_count()
+
+
+def quick_product_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    res = search.quick_search_products(read_shop(spark, base_dir), "Nor", page=0)
+    return res.page_with_count().select("id", "model", "manufacturer", "matches")
+
+
+def quick_customer_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    res = search.quick_search_customers(read_shop(spark, base_dir), "ada", page=0)
+    return res.page_with_count().select("id", "first_name", "last_name", "email", "matches")
+
+
+def quick_category_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    res = search.quick_search_categories(read_shop(spark, base_dir), name="kett", description="", page=0)
+    return res.page_with_count().select("id", "name", "description", "matches")
+
+
+def product_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    return search.lookup_by_id(read_shop(spark, base_dir).products, 17)
+
+
+def categories_by_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    return search.lookup_by_ids(read_shop(spark, base_dir).categories, [3, 3, 5, 48, 999])
+
+
+def category_products_page(spark: SparkSession, base_dir: str) -> DataFrame:
+    return (search.products_in_category(read_shop(spark, base_dir), 5, page=1, limit=50)
+            .select("id", "model", "manufacturer", "price"))
+
+
+def order_public_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return search.public_order_columns(read_shop(spark, base_dir).orders)
+
+
+def products_by_price_and_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = read_shop(spark, base_dir)
+    return search.sort_positions(shop.products.select("id", "price", "model"),
+                                 [SortItem("price", "desc"), SortItem("model", "asc")]).select("id", "position")
+
+
+def orders_page(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = read_shop(spark, base_dir)
+    res = search.search(shop, "orders", page=3, page_size=50)
+    return res.page.select("id", "status", "creation_time").withColumn(
+        "total", res.count.select("count").scalar())
+
+
+def order_document_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = read_shop(spark, base_dir)
+    sort = [SortItem("creation_time", "desc")]
+    res = search.search(shop, "orders", [FilterItem("status", "=", "processing"),
+                                         FilterItem("type", "=", "pickup")],
+                        logic="and", sort=sort, page=0, page_size=10)
+    docs = documents.order_documents(shop, res.page)
+    order = [F.col("creation_time").desc_nulls_last(), F.col("id").asc()]
+    return (search.numbered_page(docs, order)
+            .select("position", "id", "status", "creation_time", "address", "type", "customer", "items")
+            .withColumn("matches", res.count.select("count").scalar()))
+
+
+# --- documents and reports ----------------------------------------------------
+
+def order_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return documents.order_documents(read_shop(spark, base_dir))
+
+
+def return_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return documents.return_documents(read_shop(spark, base_dir))
+
+
+def customer_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return documents.customer_returns(read_shop(spark, base_dir))
+
+
+def product_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return documents.product_attributes(read_shop(spark, base_dir))
+
+
+def product_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.product_report(read_shop(spark, base_dir))
+
+
+def category_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.category_report(read_shop(spark, base_dir))
+
+
+def customer_monthly_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.customer_monthly_spend(read_shop(spark, base_dir), AS_OF)
+
+
+def customer_monthly_mean(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.customer_monthly_spend(read_shop(spark, base_dir), AS_OF, corrected=True)
+
+
+def product_report_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.product_report_rows(read_shop(spark, base_dir))
+
+
+def category_report_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.category_report_rows(read_shop(spark, base_dir), AS_OF)
+
+
+def customer_report_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.customer_report_rows(read_shop(spark, base_dir), AS_OF, AS_OF)
+
+
+# --- pricing ------------------------------------------------------------------
+
+def daily_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pricing.daily_demand(read_shop(spark, base_dir))
+
+
+def daily_demand_last_two_weeks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pricing.daily_demand(read_shop(spark, base_dir), corrected=True, as_of=AS_OF)
+
+
+def demand_eligibility(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pricing.demand_eligibility(pricing.daily_demand(read_shop(spark, base_dir)))
+
+
+def demand_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pricing.demand_trend(pricing.daily_demand(read_shop(spark, base_dir)))
+
+
+def price_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pricing.price_recommendations(read_shop(spark, base_dir))
+
+
+def price_recommendations_last_two_weeks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pricing.price_recommendations(read_shop(spark, base_dir), corrected=True, as_of=AS_OF)
+
+
+def price_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pricing.price_summary(read_shop(spark, base_dir))
