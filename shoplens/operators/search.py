@@ -313,3 +313,17 @@ PAGINATE_ORDERS_SQL = """
 SELECT id, status, creation_time, (SELECT COUNT(*) FROM shop_orders) AS total
 FROM shop_orders ORDER BY id LIMIT 50 OFFSET 150
 """
+
+PRODUCTS_IN_CATEGORY_5_SQL = "SELECT id FROM shop_products WHERE category_id = 5"
+PRODUCTS_NOT_IN_CATEGORY_5_SQL = "SELECT id FROM shop_products WHERE category_id IS DISTINCT FROM 5"
+PRODUCTS_PRICED_FROM_100_SQL = "SELECT id FROM shop_products WHERE price >= 100"
+ORDERS_AFTER_JUNE_2026_SQL = "SELECT id FROM shop_orders WHERE creation_time > TIMESTAMP '2026-06-01 00:00:00'"
+CUSTOMERS_NAMED_VAN_SQL = "SELECT id FROM shop_customers WHERE contains(upper(last_name), 'VAN')"
+PRODUCTS_WITHOUT_IMAGE_SQL = "SELECT id FROM shop_products WHERE image_url IS NULL"
+ORDERS_COMPLETED_OR_CANCELLED_SQL = "SELECT id FROM shop_orders WHERE status IN ('completed', 'cancelled')"
+PRODUCT_17_SQL = "SELECT * FROM shop_products WHERE id = 17"
+CATEGORIES_BY_IDS_SQL = "SELECT id, name, description FROM shop_categories WHERE id IN (3, 5, 48, 999)"
+CATEGORY_5_SECOND_PAGE_SQL = """
+SELECT id, model, manufacturer, price FROM shop_products WHERE category_id = 5 ORDER BY id LIMIT 50 OFFSET 50
+"""
+ORDER_PUBLIC_COLUMNS_SQL = "SELECT id, status, creation_time, address, type FROM shop_orders"

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import documents, pricing, reports, search, stats
+from shoplens.operators import documents, fulfilment, pricing, reports, search, stats
 from shoplens.operators.search import FilterItem, SortItem
-from shoplens.sources.tables import read_shop
+from shoplens.sources.tables import read_log, read_shop
 
 # Cut-off for the windowed ("last year", "last month", "last two weeks") figures.
 AS_OF = "2027-01-01 00:00:00"
@@ -260,3 +260,45 @@ def price_recommendations_last_two_weeks(spark: SparkSession, base_dir: str) ->
 
 def price_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return pricing.price_summary(read_shop(spark, base_dir))
+
+
+# --- order placement and returns ---------------------------------------------
+
+def _orders_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_log(spark, base_dir, "order_requests")
+
+
+def customer_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = read_shop(spark, base_dir)
+    valid = fulfilment.valid_order_requests(_orders_log(spark, base_dir))
+    return fulfilment.resolve_customers(shop, valid).select(
+        "first_name", "last_name", "email", "phone_number", "customer_id", "is_new", "requests")
+
+
+def manager_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = read_shop(spark, base_dir)
+    return fulfilment.assign_managers(shop, fulfilment.valid_order_requests(_orders_log(spark, base_dir)))
+
+
+def stock_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = read_shop(spark, base_dir)
+    return fulfilment.allocate_stock(shop, fulfilment.valid_order_requests(_orders_log(spark, base_dir)))
+
+
+def stock_after_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = read_shop(spark, base_dir)
+    grants = fulfilment.allocate_stock(shop, fulfilment.valid_order_requests(_orders_log(spark, base_dir)))
+    return fulfilment.decrement_stock(shop, grants)
+
+
+def placed_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fulfilment.place_orders(read_shop(spark, base_dir), _orders_log(spark, base_dir)).result
+
+
+def recorded_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = read_shop(spark, base_dir)
+    return fulfilment.record_returns(shop, read_log(spark, base_dir, "return_requests")).result
+
+
+def duplicate_customer_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fulfilment.merge_duplicate_customers(read_shop(spark, base_dir))[0]
