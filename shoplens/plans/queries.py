@@ -8,10 +8,15 @@ take the parameters explicitly.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import documents, fulfilment, pricing, reports, search, stats
+from shoplens.operators import adhoc, changes, documents, fulfilment, pricing, reports, search, stats
+from shoplens.plans import jobs
+from shoplens.session import new_run_dir
+from shoplens.sources import quality
 from shoplens.operators.search import FilterItem, SortItem
 from shoplens.sources.tables import read_log, read_shop
 
@@ -302,3 +307,95 @@ def recorded_returns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicate_customer_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return fulfilment.merge_duplicate_customers(read_shop(spark, base_dir))[0]
+
+
+# --- stored-table checks, change log, exports ----------------------------------
+
+def _changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_log(spark, base_dir, "change_requests")
+
+
+def _output_dir(spark: SparkSession, job: str) -> str | None:
+    """A fresh run folder when the session names a shared output or checkpoint folder."""
+    try:
+        return new_run_dir(spark, job)
+    except RuntimeError:
+        return None
+
+
+def checked_shop_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = read_shop(spark, base_dir)
+    out = _output_dir(spark, "load_shop_tables")
+    if out is None:
+        return quality.check_shop(shop).summary
+    return quality.load_checked_tables(shop, out)
+
+
+def validated_change_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = read_shop(spark, base_dir)
+    return changes.validate_change_requests(_changes(spark, base_dir), shop.managers).select(
+        "seq", "entity", "action", "target_id", "char_id", "valid", "reason")
+
+
+def product_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.apply_product_changes(read_shop(spark, base_dir), _changes(spark, base_dir)).table
+
+
+def category_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.apply_category_changes(read_shop(spark, base_dir), _changes(spark, base_dir))[0].table
+
+
+def characteristic_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = read_shop(spark, base_dir)
+    return changes.apply_characteristic_changes(shop, _changes(spark, base_dir))[0].table
+
+
+def attribute_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.apply_attribute_changes(read_shop(spark, base_dir), _changes(spark, base_dir)).table
+
+
+def customer_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.apply_customer_changes(read_shop(spark, base_dir), _changes(spark, base_dir))[0].table
+
+
+def order_patches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.patch_orders(read_shop(spark, base_dir), _changes(spark, base_dir)).table
+
+
+def return_patches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.patch_returns(read_shop(spark, base_dir), _changes(spark, base_dir)).table
+
+
+def new_managers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.insert_managers(read_shop(spark, base_dir), _changes(spark, base_dir))[0]
+
+
+def statistics_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = read_shop(spark, base_dir)
+    out = _output_dir(spark, "refresh_statistics")
+    if out is None:
+        counts = None
+        for name, df in jobs.statistics_tables(shop).items():
+            row = df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(name).alias("name"), "rows")
+            counts = row if counts is None else counts.unionByName(row)
+        return counts
+    return jobs.refresh_statistics(shop, os.path.dirname(out), os.path.basename(out))
+
+
+def exported_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = read_shop(spark, base_dir)
+    out = _output_dir(spark, "export_reports_json")
+    if out is None:
+        parts = [("products", reports.product_report(shop)), ("customers", reports.customer_report(shop, AS_OF)),
+                 ("categories", reports.category_report(shop))]
+        counts = None
+        for name, df in parts:
+            row = df.agg(F.count(F.lit(1)).cast("long").alias("documents")).select(
+                F.lit(name).alias("report"), "documents")
+            counts = row if counts is None else counts.unionByName(row)
+        return counts
+    return reports.export_reports_json(shop, out, AS_OF)
+
+
+def sales_per_category_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    return adhoc.run_sql(read_shop(spark, base_dir), adhoc.SALES_PER_CATEGORY_SQL)
