@@ -172,6 +172,10 @@ class PlacedOrders:
     customers: DataFrame
     products: DataFrame
     rejects: DataFrame
+    new_orders: DataFrame
+    new_order_items: DataFrame
+    new_customers: DataFrame
+    units: DataFrame
 
     def snapshots(self) -> dict[str, DataFrame]:
         return {"orders": self.orders, "order_items": self.order_items, "customers": self.customers,
@@ -229,7 +233,9 @@ def place_orders(shop: Shop, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_
                         orders=shop.orders.unionByName(new_orders),
                         order_items=shop.order_items.unionByName(new_lines),
                         customers=shop.customers.unionByName(new_customers),
-                        products=products, rejects=rejects)
+                        products=products, rejects=rejects, new_orders=new_orders,
+                        new_order_items=new_lines, new_customers=new_customers,
+                        units=grants.groupBy("product_id").agg(F.sum("granted").cast("long").alias("units")))
 
 
 # --- returns -------------------------------------------------------------------
@@ -239,6 +245,7 @@ class RecordedReturns:
     result: DataFrame
     returns: DataFrame
     rejects: DataFrame
+    new_returns: DataFrame
 
 
 def record_returns(shop: Shop, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> RecordedReturns:
@@ -283,7 +290,7 @@ def record_returns(shop: Shop, log: DataFrame, bucket_width: int = DEFAULT_BUCKE
                    F.col("received_at").alias("creation_time"), "quantity",
                    F.col("reason_text").alias("reason"), "order_id", "order_item_id"))
     rejects = decided.where(~accepted).select("seq", "received_at", "reason")
-    return RecordedReturns(result=result, returns=shop.returns.unionByName(new), rejects=rejects)
+    return RecordedReturns(result=result, returns=shop.returns.unionByName(new), rejects=rejects, new_returns=new)
 
 
 def merge_duplicate_customers(shop: Shop) -> tuple[DataFrame, DataFrame, DataFrame]:
