@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import adhoc, changes, documents, fulfilment, pricing, reports, search, stats
-from shoplens.plans import jobs
-from shoplens.session import new_run_dir
+from shoplens.plans import jobs, replay
+from shoplens.session import checkpoint_dir, new_run_dir
 from shoplens.sources import quality
+from shoplens.streaming import daily_sales
+from shoplens.streaming import fulfilment as streams
 from shoplens.operators.search import FilterItem, SortItem
 from shoplens.sources.tables import read_log, read_shop
 
@@ -399,3 +401,45 @@ def exported_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sales_per_category_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     return adhoc.run_sql(read_shop(spark, base_dir), adhoc.SALES_PER_CATEGORY_SQL)
+
+
+# --- whole-log replays and streams ---------------------------------------------
+
+def whole_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    return replay.table_counts(replay.apply_change_log(read_shop(spark, base_dir), _changes(spark, base_dir)))
+
+
+def all_request_logs(spark: SparkSession, base_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
+    shop = read_shop(spark, base_dir)
+    done = replay.replay_request_logs(shop, _orders_log(spark, base_dir),
+                                      read_log(spark, base_dir, "return_requests"), _changes(spark, base_dir))
+    return replay.table_counts(done)
+
+
+def streamed_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = _output_dir(spark, "stream_daily_sales")
+    if out is None:
+        return stats._sales(read_shop(spark, base_dir), F.to_date("creation_time"), "day")
+    return daily_sales.run_daily_sales(spark, base_dir, base_dir, out)
+
+
+def streamed_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = _output_dir(spark, "stream_place_orders")
+    if out is None:
+        return placed_orders(spark, base_dir)
+    return streams.run_place_orders(spark, base_dir, base_dir, out)
+
+
+def streamed_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = _output_dir(spark, "stream_record_returns")
+    if out is None:
+        return recorded_returns(spark, base_dir)
+    return streams.run_record_returns(spark, base_dir, base_dir, out)
+
+
+def streamed_product_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = _output_dir(spark, "stream_product_changes")
+    if out is None:
+        return product_changes(spark, base_dir)
+    return streams.run_product_changes(spark, base_dir, base_dir, out)
