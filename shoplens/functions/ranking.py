@@ -68,17 +68,17 @@ def positions_by_sort(df: DataFrame, order: list[Column], out: str = "position",
                       num_partitions: int | None = None) -> DataFrame:
     """Positions 1..n of every row under a multi-key sort, without a one-task window.
 
-    The rows are range-partitioned on the sort keys and checkpointed to the
-    shared checkpoint folder, so partition ids are stable.  Per-partition
+    The rows are range-partitioned on the sort keys and materialised
+    (checkpointed to the shared folder when one is named), so partition ids
+    are stable.  Per-partition
     counts give offsets; rows are numbered inside their partition.
     """
-    spark = df.sparkSession
-    from shoplens.session import checkpoint_dir
+    from shoplens.session import materialize
 
-    checkpoint_dir(spark)
+    spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("__part", F.spark_partition_id()).checkpoint(eager=True))
+    staged = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                         .withColumn("__part", F.spark_partition_id()))
     counts = staged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         "__part",

@@ -56,17 +56,22 @@ def daily_demand(shop: Shop, corrected: bool = False, as_of: datetime | str | No
                     F.col("returns").cast("long").alias("returns")))
 
 
-def trend(values: Column) -> Column:
-    """Mean of ``(x[i] - x[i-1]) / x[i-1]`` over consecutive values above 0; 0 if fewer than two.
+def positive(values: Column) -> Column:
+    """The values above 0, in order, as doubles."""
+    return F.filter(values, lambda x: x > 0).cast("array<double>")
 
-    Summed left to right in day order, like a plain loop would.
+
+def trend(pos: Column) -> Column:
+    """Mean of ``(x[i] - x[i-1]) / x[i-1]`` over an array of positive values; 0 if fewer than two.
+
+    Pass the array through :func:`positive` first and as a column reference,
+    so it is built once per row.  The changes are formed pairwise with
+    ``zip_with`` over two shifted slices (linear in the length) and summed
+    left to right in day order, like a plain loop would.
     """
-    pos = F.filter(values, lambda x: x > 0)
     n = F.size(pos)
-    total = F.aggregate(
-        F.sequence(F.lit(1), n - 1), F.lit(0.0),
-        lambda acc, i: acc + (F.element_at(pos, i + 1).cast("double") - F.element_at(pos, i).cast("double"))
-        / F.element_at(pos, i).cast("double"))
+    changes = F.zip_with(F.slice(pos, 2, n - 1), F.slice(pos, 1, n - 1), lambda cur, prev: (cur - prev) / prev)
+    total = F.aggregate(changes, F.lit(0.0), lambda acc, x: acc + x)
     return F.when(n >= 2, total / (n - 1).cast("double")).otherwise(F.lit(0.0))
 
 
@@ -79,8 +84,10 @@ def demand_scores(daily: DataFrame) -> DataFrame:
     days = F.size("s").cast("long")
     flat = (F.size(F.array_distinct(items)) == 1) & (F.size(F.array_distinct(rets)) == 1)
     verdict = F.when(days < 3, "short").when(flat, "flat").otherwise("eligible")
-    scored = series.select("product_id", days.alias("days"), verdict.alias("verdict"),
-                           trend(items).alias("buy"), (-trend(rets)).alias("ret"))
+    staged = series.select("product_id", days.alias("days"), verdict.alias("verdict"),
+                           positive(items).alias("items_pos"), positive(rets).alias("rets_pos"))
+    scored = staged.select("product_id", "days", "verdict", trend(F.col("items_pos")).alias("buy"),
+                           (-trend(F.col("rets_pos"))).alias("ret"))
     return scored.withColumn("coef", F.col("buy") * F.lit(BUY_WEIGHT) + F.col("ret") * F.lit(RETURN_WEIGHT))
 
 

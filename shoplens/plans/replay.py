@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators import changes, fulfilment
-from shoplens.session import checkpoint_dir
+from shoplens.session import materialize
 from shoplens.sources.tables import TABLE_FILES, Shop
 
 
@@ -29,12 +29,11 @@ class Replayed:
 
 
 def _keep(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def apply_change_log(shop: Shop, log: DataFrame) -> Replayed:
     """Apply every route of the change log; each step's tables are checkpointed."""
-    checkpoint_dir(shop.orders.sparkSession)
     parsed = _keep(changes.parse_changes(log, shop.managers))
     rejects = []
     cats, products = changes.apply_category_changes(shop, log, parsed)
@@ -69,7 +68,7 @@ def apply_change_log(shop: Shop, log: DataFrame) -> Replayed:
 
 def _cut(shop: Shop) -> Shop:
     """Checkpoint every table so the next step starts from materialised rows."""
-    return Shop(**{name: df.checkpoint(eager=True) for name, df in shop.tables().items()})
+    return Shop(**{name: materialize(df) for name, df in shop.tables().items()})
 
 
 def replay_request_logs(shop: Shop, orders_log: DataFrame, returns_log: DataFrame,
@@ -90,7 +89,8 @@ def replay_request_logs(shop: Shop, orders_log: DataFrame, returns_log: DataFram
         step = (changed.rejects.select("seq", F.lit("change_requests").alias("log"), "reason")
                 .unionByName(placed.rejects.select("seq", F.lit("order_requests").alias("log"), "reason"))
                 .unionByName(returned.rejects.select("seq", F.lit("return_requests").alias("log"), "reason"))
-                .checkpoint(eager=True))
+                )
+        step = materialize(step)
         rejects = step if rejects is None else rejects.unionByName(step)
     return Replayed(shop, rejects)
 

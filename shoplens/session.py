@@ -61,3 +61,18 @@ def output_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job; runs never write over each other."""
     return os.path.join(output_root(spark), job, uuid.uuid4().hex)
+
+
+def materialize(df):
+    """Cut ``df``'s lineage: a reliable checkpoint in the shared folder when one is named.
+
+    Without ``spark.checkpoint.dir`` the rows are persisted (memory and
+    disk) instead, which keeps them stable for the rest of the job.
+    """
+    spark = df.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None):
+        checkpoint_dir(spark)
+        return df.checkpoint(eager=True)
+    kept = df.persist()
+    kept.count()
+    return kept

@@ -93,5 +93,5 @@ def test_hand_worked_series(spark):
 
 def test_trend_is_zero_for_fewer_than_two_positive(spark):
     df = spark.createDataFrame([([0, 0, 5],), ([],), ([3, 6],)], "v array<long>")
-    got = [r[0] for r in df.select(pricing.trend(F.col("v"))).collect()]
+    got = [r[0] for r in df.select(pricing.trend(pricing.positive(F.col("v")))).collect()]
     assert got == [0.0, 0.0, 1.0]
