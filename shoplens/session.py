@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every shoplens session runs with: naive clock times in UTC, AQE for
 # runtime re-planning (partition coalescing, skew splitting, broadcast
@@ -34,15 +34,20 @@ def build_session(master: str | None = None, app_name: str = "shoplens",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints, taken from ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and intermediate tables.
 
-    On a cluster this must name storage every executor can reach, so it is
-    read from the session and never invented here.
+    ``spark.checkpoint.dir`` names it on a cluster.  Where that is unset, the
+    folder the context was given by ``setCheckpointDir`` is used, else a
+    folder inside the warehouse, which every executor can reach as well.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if path:
+        spark.sparkContext.setCheckpointDir(path)
+        return path
+    path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-    spark.sparkContext.setCheckpointDir(path)
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_shoplens_checkpoints"
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 
@@ -63,16 +68,20 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(output_root(spark), job, uuid.uuid4().hex)
 
 
-def materialize(df):
-    """Cut ``df``'s lineage: a reliable checkpoint in the shared folder when one is named.
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut ``df``'s lineage with a reliable checkpoint in the shared folder."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and read it back.
 
-    Without ``spark.checkpoint.dir`` the rows are persisted (memory and
-    disk) instead, which keeps them stable for the rest of the job.
+    Like ``materialize`` this cuts the lineage and survives lost executors,
+    but the rows are computed once, stored by column and compressed, and
+    later reads can prune columns and push filters.
     """
     spark = df.sparkSession
-    if spark.conf.get("spark.checkpoint.dir", None):
-        checkpoint_dir(spark)
-        return df.checkpoint(eager=True)
-    kept = df.persist()
-    kept.count()
-    return kept
+    path = os.path.join(checkpoint_dir(spark), "tables", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
