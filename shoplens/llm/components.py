@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.joins import join_summary
 from shoplens.session import stored
 
 
@@ -27,9 +28,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while mark[0]:
         both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        large = join_summary(both, low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         low = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = (large.join(low, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        small = (join_summary(large, low, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .unionByName(low.select("a", F.col("low").alias("b"))))
         before = mark
         current, mark = settled(small)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
+from shoplens.llm.joins import join_summary
 from shoplens.session import stored
 
 SEED = 42
@@ -209,6 +210,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     lowest = (distinct.join(groups, distinct["code"] == groups["node"], "left")
               .select("code", "first_doc", F.coalesce("component", "code").alias("component")))
     names = lowest.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    named = lowest.join(names, "component").select("code", "component_id")
+    named = join_summary(lowest, names, "component").select("code", "component_id")
     return prints.join(named, "code").select(
         "doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id")

@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.joins import join_summary
 from shoplens.llm.words import WordHashes, covered, sliding_min, window_hashes
 
 DEFAULT_WORDS = 50
@@ -83,12 +84,11 @@ def first_holders(rows: DataFrame, key: str) -> DataFrame:
 
     Adds ``first_doc``, the smallest id that holds the key.  The smallest and
     largest id are combined before the shuffle, so a key that very many
-    documents share costs one row per task; the join back is a plain one,
-    which adaptive execution splits where a key is hot.
+    documents share costs one row per task.
     """
     ends = (rows.groupBy(key).agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
             .where("first_doc < last_doc").drop("last_doc"))
-    return rows.join(ends, key)
+    return join_summary(rows, ends, key)
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = DEFAULT_WORDS) -> DataFrame:
