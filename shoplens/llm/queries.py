@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoplens.llm.packing import pack_documents
+from shoplens.llm.secret_scan import find_secrets
 from shoplens.llm.simhash import near_duplicates
 from shoplens.llm.substring_dedup import remove_repeated_passages
 
@@ -20,3 +25,23 @@ def passage_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its fingerprint and the group of near-duplicates it belongs to."""
     return near_duplicates(read(spark, base_dir, "documents"), shingle_words=4, max_bits=4)
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's tokens laid into sequences of 2,048; id 1 ends a document."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return pack_documents(read(spark, base_dir, "documents"), ranks, end_id=1, size=2048, with_ids=False)
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's secrets: counts of the known forms, their digest, and all spans as text."""
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("secrets", lambda x: x["kind"] != "random")
+    return find_secrets(read(spark, base_dir, "documents")).select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
