@@ -133,7 +133,7 @@ def _merge(size: int, limit: int, min_cut: int, with_ids: bool):
 
 
 def pack_documents(docs: DataFrame, ranks_path: str, end_id: int, size: int = 2048, open_windows: int = 64,
-                   min_cut: int = 64, tasks_merged: int = 64, with_ids: bool = True) -> DataFrame:
+                   min_cut: int = 64, tasks_merged: int = 16, with_ids: bool = True) -> DataFrame:
     """Pack every document into sequences of at most ``size`` tokens.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored and rows

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.packing import pack_documents
+from shoplens.llm.quality import QualityModel, quality_score, train_quality
 from shoplens.llm.secret_scan import find_secrets
 from shoplens.llm.simhash import near_duplicates
 from shoplens.llm.substring_dedup import remove_repeated_passages
 
+#: Score from which a document counts as good text.
+MIN_QUALITY = 0.7
+
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{table}.parquet")
@@ -45,3 +49,20 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     return find_secrets(read(spark, base_dir, "documents")).select(
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def held_out() -> Column:
+    """Documents whose labels are never used for training: a quarter of all, by a checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def quality_model(spark: SparkSession, base_dir: str) -> QualityModel:
+    """The classifier, fitted on labelled documents that are not held out."""
+    return train_quality(read(spark, base_dir, "documents"), read(spark, base_dir, "labels").where(~held_out()))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's probability of being good text; 0.7 is needed to be kept."""
+    scored = read(spark, base_dir, "documents").select(
+        "doc_id", held_out().alias("held_out"), quality_score(quality_model(spark, base_dir)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))

@@ -19,10 +19,11 @@ windows already.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,11 +61,11 @@ def _full_windows(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[p
         yield pd.DataFrame({"window": window, "doc_id": ids, "start": starts.astype(np.int32)})
 
 
-def _cut(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
-    """Each document without the words that its repeated windows cover."""
+def _cut(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """Each document without the words that its repeated windows cover; carried columns pass through."""
     for batch in batches:
-        rows = []
-        for doc, text, copy, starts in zip(batch["doc_id"], batch["text"], batch["copy"], batch["starts"]):
+        counts, removed_counts, digests, texts = [], [], [], []
+        for text, copy, starts in zip(*(batch[c].to_pylist() for c in ("text", "copy", "starts"))):
             words = (text or "").encode().split()
             total = len(words)
             if copy and total >= min_words:
@@ -73,10 +74,14 @@ def _cut(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFra
                 gone = covered(np.asarray(starts, np.int64), min_words, total)
                 words = [w for w, out in zip(words, gone) if not out]
             kept = b" ".join(words)
-            removed = total - len(words)
-            rows.append((doc, total, removed, hashlib.sha256(kept).hexdigest(),
-                         kept.decode() if removed else text))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"])
+            counts.append(total)
+            removed_counts.append(total - len(words))
+            digests.append(hashlib.sha256(kept).hexdigest())
+            texts.append(text if total == len(words) else kept.decode())
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(removed_counts, pa.int64()),
+             pa.array(digests, pa.string()), pa.array(texts, pa.string()), batch["carried"]],
+            ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text", "carried"])
 
 
 def first_holders(rows: DataFrame, key: str) -> DataFrame:
@@ -91,14 +96,18 @@ def first_holders(rows: DataFrame, key: str) -> DataFrame:
     return join_summary(rows, ends, key)
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = DEFAULT_WORDS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_words: int = DEFAULT_WORDS,
+                             carry: Sequence[str] = ()) -> DataFrame:
     """Cut passages of ``min_words`` words or more that an earlier document holds.
 
     ``docs`` needs ``doc_id`` (unique) and ``text``; other columns are ignored
     and rows without an id are left out.  Returns one row per document: ``doc_id``, ``n_words``,
     ``n_removed``, ``kept_sha256`` (of the kept words joined by one space) and
     ``kept_text`` (the text as it was where nothing is removed, else the kept
-    words joined by one space).  A null or empty text has no words and keeps
+    words joined by one space).  Columns named in ``carry`` come back as they
+    are, in a struct called ``carried``, which is left out when there are none.
+
+    A null or empty text has no words and keeps
     its text; a text shorter than ``min_words`` loses nothing; an empty table
     gives an empty result.  Repeats inside one document stay.
     """
@@ -116,7 +125,14 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = DEFAULT_WORDS) ->
               .groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
 
     marks = (copies.select("doc_id", F.lit(True).alias("copy"), F.lit(None).cast("array<int>").alias("starts"))
-             .unionByName(starts.select("doc_id", F.lit(False).alias("copy"), "starts")))
-    return texts.join(marks, "doc_id", "left").select("doc_id", "text", "copy", "starts").mapInPandas(
+             .unionByName(starts.select("doc_id", F.lit(False).alias("copy"), "starts"))
+             .withColumn("carried", F.lit(None).cast("string")))
+    if carry:
+        carried = docs.select("doc_id", F.struct(*carry).alias("carried"))
+        marks = carried.join(marks.drop("carried"), "doc_id", "left")
+    marked = texts.join(marks, "doc_id", "left").select("doc_id", "text", "copy", "starts", "carried")
+    cut = marked.mapInArrow(
         lambda batches: _cut(batches, min_words),
-        "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
+        "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string, carried "
+        + marked.schema["carried"].dataType.simpleString())
+    return cut if carry else cut.drop("carried")
