@@ -56,7 +56,7 @@ def indicators(text: str | None, words: WordHashes, shapes: ShapeHashes) -> np.n
     distinct = len(np.unique(hashes)) / max(1, len(hashes)) ** 0.8
     steps = [("repeated", int(np.ceil(repeated * 20))), ("distinct", int(distinct * 8)), ("words", len(split).bit_length())]
     told = np.array([xxhash.xxh64_intdigest(f"{name} {step}", 2) for name, step in steps], np.uint64)
-    return np.unique(np.concatenate([*grams, told]) % np.uint64(COLUMNS)).astype(np.int64)
+    return np.unique(np.concatenate([*grams, told]) % np.uint64(COLUMNS)).astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -79,18 +79,19 @@ def _fit_hinge(rows: list[np.ndarray], labels: np.ndarray, ratios: np.ndarray, c
     """Dual coordinate descent for a linear model with squared hinge loss; weights apply to plain indicators."""
     weights, bias, rng = np.zeros(COLUMNS), 0.0, np.random.default_rng(0)
     signs = np.where(labels == 1, 1.0, -1.0)
-    values = [ratios[r] / np.sqrt(max(1, len(r))) for r in rows]
+    scales = np.array([1 / np.sqrt(max(1, len(r))) for r in rows])
     share = np.array([(signs == s).mean() for s in (-1.0, 1.0)])
     slack = np.array([1 / (2 * cost * 0.5 / share[int(s > 0)]) for s in signs])  # the rarer class weighs more
-    curve = np.array([v @ v + 1 for v in values]) + slack
+    curve = np.array([(ratios[r] ** 2).sum() * k * k + 1 for r, k in zip(rows, scales)]) + slack
     duals = np.zeros(len(rows))
     for _ in range(passes):
         for i in rng.permutation(len(rows)):
-            gap = signs[i] * (weights[rows[i]] @ values[i] + bias) - 1 + slack[i] * duals[i]
+            values = ratios[rows[i]] * scales[i]
+            gap = signs[i] * (weights[rows[i]] @ values + bias) - 1 + slack[i] * duals[i]
             new = max(0.0, duals[i] - gap / curve[i])
             if new != duals[i]:
                 step = (new - duals[i]) * signs[i]
-                weights[rows[i]] += step * values[i]
+                weights[rows[i]] += step * values
                 bias += step
                 duals[i] = new
     return weights * ratios, bias
@@ -119,8 +120,9 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, passes: i
         share = (labels.sum() + 1) / (len(labels) + 2)
         return QualityModel(np.zeros(COLUMNS), 0.0, 0.0, float(np.log(share / (1 - share))))
     train = [r for r, h in zip(rows, held) if not h]
-    counts = [np.bincount(np.concatenate([r for r, y in zip(train, labels[~held]) if y == c]), minlength=COLUMNS) + 1.0
-              for c in (0, 1)]
+    counts = np.ones((2, COLUMNS))
+    for row, label in zip(train, labels[~held]):
+        counts[label, row] += 1
     ratios = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
     weights, bias = _fit_hinge(train, labels[~held], ratios, cost, passes)
     raw = QualityModel(weights, bias, 1.0, 0.0)
@@ -141,13 +143,13 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) ->
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, shapes = WordHashes(), ShapeHashes()
         for batch in batches:
-            batch["columns"] = [indicators(t, words, shapes) for t in batch["text"]]
+            batch["columns"] = [indicators(t, words, shapes).tobytes() for t in batch["text"]]
             yield batch[["doc_id", "quality", "columns"]]
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .mapInPandas(run, "doc_id long, quality int, columns array<int>").toPandas().sort_values("doc_id"))
-    order = np.argsort([xxhash.xxh64_intdigest(str(i)) for i in rows["doc_id"]], kind="stable")
-    return fit([np.asarray(rows["columns"].iloc[i], np.int64) for i in order], rows["quality"].to_numpy()[order])
+            .mapInPandas(run, "doc_id long, quality int, columns binary").collect())
+    rows.sort(key=lambda r: (xxhash.xxh64_intdigest(str(r["doc_id"])), r["doc_id"]))
+    return fit([np.frombuffer(r["columns"], np.int32) for r in rows], np.array([r["quality"] for r in rows], np.int64))
 
 
 def quality_score(model: QualityModel, text: str | Column = "text") -> Column:
