@@ -27,6 +27,8 @@ from shoplens.session import stored
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Windows open in a merge; whatever they lack at its end is padding.
 MERGE_WINDOWS = 4
+#: Documents whose tokens are held in memory at once.
+SLICE = 500
 END_OF_TEXT = "<|endoftext|>"
 
 _encoders: dict[int, tiktoken.Encoding] = {}
@@ -102,7 +104,7 @@ def _first_pass(ranks, end_id: int, size: int, limit: int, min_cut: int, with_id
             out["part"], out["open"] = part, is_open
             return out
 
-        for batch in batches:
+        for batch in (whole[at:at + SLICE] for whole in batches for at in range(0, len(whole), SLICE)):
             rows = waiting
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 ids = np.array(encode(text or "", allowed_special="all") + [end_id], np.int32)

@@ -7,9 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.embedding_dedup import near_duplicate_vectors
+from shoplens.llm.hamming_search import nearest_codes, sign_code
 from shoplens.llm.packing import pack_documents
 from shoplens.llm.quality import QualityModel, quality_score, train_quality
 from shoplens.llm.secret_scan import find_secrets
+from shoplens.llm.sharding import hilbert_shards
 from shoplens.llm.simhash import near_duplicates
 from shoplens.llm.substring_dedup import remove_repeated_passages
 
@@ -66,3 +69,23 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = read(spark, base_dir, "documents").select(
         "doc_id", held_out().alias("held_out"), quality_score(quality_model(spark, base_dir)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+def vector_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding with its number of near-duplicates and the group it belongs to."""
+    return near_duplicate_vectors(read(spark, base_dir, "embeddings"), least=0.93)
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's place in 16 shards of equal row count, along a curve through language, source and size."""
+    docs = read(spark, base_dir, "documents").select(
+        "doc_id", "lang", "source", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+    return hilbert_shards(docs, "doc_id", ["lang", "source", "size"], shards=16).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest rows, by sign code, of every embedding whose id is a multiple of 50."""
+    codes = read(spark, base_dir, "embeddings").select(F.col("vec_id").alias("id"), sign_code().alias("code"))
+    return nearest_codes(codes, codes.where("id % 50 = 0"), k=10)

@@ -18,7 +18,7 @@ _HALF = np.uint64(32)
 class WordHashes(dict):
     """Word -> XXH64, remembering up to ``limit`` words so that common ones are hashed once."""
 
-    def __init__(self, limit: int = 500_000):
+    def __init__(self, limit: int = 200_000):
         super().__init__()
         self.limit = limit
 
