@@ -59,7 +59,8 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
         differing = F.col("query").bitwiseXOR(F.col("code"))
         # A code is taken where it is met first: at its closest segment, the lowest of these.
         met = F.array_min(F.array(*[F.struct(F.bit_count(_segment(differing, i)), F.lit(i)) for i in range(SEGMENTS)]))
-        found = (probes.join(index, ["segment", "value"])
+        # Spark takes the probes for as few as the queries and would broadcast them, so the join is named.
+        found = (probes.join(index.hint("merge"), ["segment", "value"])
                  .where(met == F.struct(F.lit(radius), F.col("segment")))
                  .select("query_id", F.explode("ids").alias("id"), F.bit_count(differing).alias("distance"))
                  .where("id <> query_id"))

@@ -23,8 +23,11 @@ def test_even_gapless_shards_that_can_be_skipped(spark, tmp_path):
     rows = placed.groupBy("shard").agg(F.count("*"), F.min("slot"), F.max("slot"), F.count_distinct("slot")).collect()
     assert len(rows) == 16 and max(r[1] for r in rows) - min(r[1] for r in rows) <= 1
     assert all(r[2] == 0 and r[3] == r[1] - 1 and r[4] == r[1] for r in rows)
-    langs = placed.join(spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "lang"), "doc_id")
-    assert langs.select("shard", "lang").distinct().count() < 0.6 * 16 * langs.select("lang").distinct().count()
+    # A query on one language, source and half of the sizes finds its rows in a few shards.
+    half = placed.approxQuantile("size", [0.5], 0.0)[0]
+    cells = (placed.join(spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "lang", "source"), "doc_id")
+             .groupBy("lang", "source", F.col("size") > half).agg(F.count_distinct("shard").alias("shards"), F.count("*").alias("n")))
+    assert cells.where("n >= 16").agg(F.avg("shards")).first()[0] < 16 / 5
     write_shards(placed, str(tmp_path / "shards"))
     assert spark.read.parquet(str(tmp_path / "shards")).count() == placed.count()
 
