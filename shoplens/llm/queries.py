@@ -12,6 +12,7 @@ from shoplens.llm.hamming_search import nearest_codes, sign_code
 from shoplens.llm.packing import pack_documents
 from shoplens.llm.quality import QualityModel, quality_score, train_quality
 from shoplens.llm.secret_scan import find_secrets
+from shoplens.llm.sentencepiece_fst import encode_pieces
 from shoplens.llm.sharding import hilbert_shards
 from shoplens.llm.simhash import near_duplicates
 from shoplens.llm.substring_dedup import remove_repeated_passages
@@ -89,3 +90,8 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten nearest rows, by sign code, of every embedding whose id is a multiple of 50."""
     codes = read(spark, base_dir, "embeddings").select(F.col("vec_id").alias("id"), sign_code().alias("code"))
     return nearest_codes(codes, codes.where("id % 50 = 0"), k=10)
+
+
+def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, and whether they decode to its text."""
+    return encode_pieces(read(spark, base_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
