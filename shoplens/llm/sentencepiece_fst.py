@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 
 SPACE = "▁"
 #: Documents whose pieces are held in memory at once, and entries remembered per Python process.
-SLICE, REMEMBERED = 500, 200_000
+SLICE, REMEMBERED = 500, 1_000_000
 
 
 class PieceTransducer:
@@ -38,15 +38,26 @@ class PieceTransducer:
         self.ids = {self.processor.id_to_piece(i): i for i in ordinary}
         self.scores = {piece: self.processor.get_score(i) for piece, i in self.ids.items()}
         self.byte_ids = [self.processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.longest = max(map(len, self.ids))
+        self.heads = {piece[:size]: False for piece in self.ids for size in range(1, len(piece))} | dict.fromkeys(self.ids, True)
         self.surface = {i: piece.replace(SPACE, " ").encode() for piece, i in self.ids.items()}
         self.surface |= {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
-        # A text falls apart before each run of blanks and around line feeds, unless some piece spans them.
-        spans = any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.ids)
-        self.parts = re.compile(r"(?s).+" if spans else f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n").findall
+        self.parts = self.cutter().findall
         self.follows: dict[tuple[str, str], bool] = {}
         self.known: dict[str, tuple[int, ...]] = {}
 
+    def cutter(self) -> re.Pattern:
+        """Matches the parts into which any text falls because no piece spans two of them.
+
+        A part ends before a blank, around a line feed, and after a letter or
+        digit that a sign follows.  Signs that some piece joins to the
+        character before them are told by looking at all pieces.
+        """
+        if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.ids):
+            return re.compile("(?s).+")
+        joined = {a for p in self.ids for a, b in zip(p, p[1:]) if re.match(r"\w\W", a + b)}
+        last = rf"[^\W{re.escape(''.join(sorted(joined)))}](?!\w)"
+        return re.compile(rf"{SPACE}*[^{SPACE}\n]*?{last}|{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+
     def merge(self, text: str) -> list[str]:
         """Pieces of a short text by merging the best-scored pair, leftmost first, while there is one."""
         pieces = list(text)
@@ -66,31 +77,43 @@ class PieceTransducer:
                 self.follows[left, right] = allowed
         return allowed
 
+    def longest_at(self, text: str, at: int) -> str:
+        """The longest piece that starts at a position; a character in no piece stands for its bytes."""
+        best, stop = text[at], at + 1
+        while stop <= len(text) and (whole := self.heads.get(text[at:stop])) is not None:
+            if whole:
+                best = text[at:stop]
+            stop += 1
+        return best
+
+    def shorter(self, piece: str) -> str:
+        """The next shorter piece that starts likewise; empty when there is none."""
+        for size in range(len(piece) - 1, 0, -1):
+            if piece[:size] in self.ids:
+                return piece[:size]
+        return piece[0] if len(piece) > 1 else ""
+
     def shortest_path(self, text: str) -> tuple[int, ...]:
         """Ids of the pieces of a normalised text.
 
-        At most one state per position is within finite weight: the last piece
-        of the only segmentation of the text so far.
+        Arcs weigh nothing or infinitely much, so the first path to reach the
+        end is the shortest.  Positions from which none does are remembered.
         """
-        last: list[str | None] = [""]
-        ids = self.ids
-        for end in range(1, len(text) + 1):
-            found = None
-            for start in range(max(0, end - self.longest), end):
-                piece = text[start:end]
-                if piece in ids and (before := last[start]) is not None and (
-                        not before or before not in ids or self.may_follow(before, piece)):
-                    found = piece
-                    break
-            if found is None and text[end - 1] not in ids:
-                found = text[end - 1]  # by its bytes
-            last.append(found)
-        pieces, end = [], len(text)
-        while end:
-            pieces.append(last[end])
-            end -= len(last[end])
-        return tuple(chain.from_iterable(
-            (ids[p],) if p in ids else [self.byte_ids[b] for b in p.encode()] for p in reversed(pieces)))
+        ids, path, at, dead = self.ids, [], 0, set()
+        piece = self.longest_at(text, 0)
+        while at < len(text):
+            if not piece:
+                dead.add(at)
+                piece = path.pop()
+                at -= len(piece)
+                piece = self.shorter(piece)
+            elif at + len(piece) in dead or path and path[-1] in ids and not self.may_follow(path[-1], piece):
+                piece = self.shorter(piece)
+            else:
+                path.append(piece)
+                at += len(piece)
+                piece = self.longest_at(text, at) if at < len(text) else ""
+        return tuple(chain.from_iterable((ids[p],) if p in ids else [self.byte_ids[b] for b in p.encode()] for p in path))
 
     def encode(self, text: str | None) -> np.ndarray:
         found, known = [], self.known
