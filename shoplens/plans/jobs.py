@@ -9,13 +9,11 @@ exactly once in the snapshot a reader picks up.
 from __future__ import annotations
 
 import os
-from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators import changes, fulfilment, pricing, reports, stats
-from shoplens.session import new_run_dir
 from shoplens.sources.tables import TABLE_FILES, Shop
 
 
@@ -29,11 +27,16 @@ def write_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
     return paths
 
 
+def written(tables: dict[str, DataFrame], out_dir: str, result: str) -> DataFrame:
+    """Write a job's tables into its run folder and return one of them, read back."""
+    paths = write_tables(tables, out_dir)
+    return tables[result].sparkSession.read.parquet(paths[result])
+
+
 def run_place_orders(shop: Shop, log: DataFrame, out_dir: str) -> DataFrame:
     """Place the logged orders and write orders, lines, customers, products and rejects.
 
-    The per-request result is written first and read back, so the snapshots
-    reuse it instead of recomputing the grants.
+    The per-request result is written first and read back.
     """
     spark = shop.orders.sparkSession
     placed = fulfilment.place_orders(shop, log)
@@ -102,11 +105,3 @@ def run_change_requests(shop: Shop, log: DataFrame, out_dir: str) -> DataFrame:
      .write.mode("errorifexists").parquet(os.path.join(out_dir, "rejects")))
     return shop.orders.sparkSession.read.parquet(path).select(
         "seq", "entity", "action", "target_id", "char_id", "valid", "reason")
-
-
-def run_dir_for(spark: SparkSession, job: str) -> str:
-    return new_run_dir(spark, job)
-
-
-def run_stamp() -> str:
-    return datetime.utcnow().strftime("%Y%m%dT%H%M%S%f")

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import adhoc, changes, documents, fulfilment, pricing, reports, search, stats
 from shoplens.plans import jobs, replay
-from shoplens.session import new_run_dir
+from shoplens.session import materialize, new_run_dir
 from shoplens.sources import quality
 from shoplens.streaming import daily_sales
 from shoplens.streaming import fulfilment as streams
 from shoplens.operators.search import FilterItem, SortItem
-from shoplens.sources.tables import read_log, read_shop
+from shoplens.sources.tables import Shop, distinct_requests, read_log, read_shop
 
 # Cut-off for the windowed ("last year", "last month", "last two weeks") figures.
 AS_OF = "2027-01-01 00:00:00"
@@ -228,11 +228,23 @@ def customer_monthly_mean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def product_report_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.product_report_rows(read_shop(spark, base_dir))
+    rows = materialize(reports.product_report_rows(read_shop(spark, base_dir)))
+    reports.write_rows_csv(rows, new_run_dir(spark, "product_report_rows"))
+    return rows
 
 
 def category_report_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.category_report_rows(read_shop(spark, base_dir), AS_OF)
+    rows = materialize(reports.category_report_rows(read_shop(spark, base_dir), AS_OF))
+    reports.write_rows_csv(rows, new_run_dir(spark, "category_report_rows"))
+    return rows
+
+
+def customer_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One report per customer; its orders and returns are written as documents of their own."""
+    shop = read_shop(spark, base_dir)
+    orders, returns = reports.customer_documents(shop)
+    return jobs.written({"customer_reports": reports.customer_report(shop, AS_OF), "customer_orders": orders,
+                         "customer_returns": returns}, new_run_dir(spark, "customer_report"), "customer_reports")
 
 
 def customer_report_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -276,10 +288,16 @@ def _orders_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers named on order requests; whatever else is wrong with a request does not matter here."""
     shop = read_shop(spark, base_dir)
-    valid = fulfilment.valid_order_requests(_orders_log(spark, base_dir))
-    return fulfilment.resolve_customers(shop, valid).select(
-        "first_name", "last_name", "email", "phone_number", "customer_id", "is_new", "requests")
+    named = distinct_requests(_orders_log(spark, base_dir)).dropna(
+        subset=[f"customer_info.{f}" for f in fulfilment.CUSTOMER_KEY])
+    resolved = materialize(fulfilment.resolve_customers(shop, named))
+    new = resolved.where("is_new").select(F.col("resolved_id").alias("id"), *fulfilment.CUSTOMER_KEY)
+    return jobs.written({
+        "customers": shop.customers.unionByName(new),
+        "resolved_customers": resolved.select(*fulfilment.CUSTOMER_KEY, "customer_id", "is_new", "requests"),
+    }, new_run_dir(spark, "resolve_customers"), "resolved_customers")
 
 
 def manager_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -295,20 +313,23 @@ def stock_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
 def stock_after_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     shop = read_shop(spark, base_dir)
     grants = fulfilment.allocate_stock(shop, fulfilment.valid_order_requests(_orders_log(spark, base_dir)))
-    return fulfilment.decrement_stock(shop, grants)
+    return jobs.written({"product_stock": fulfilment.decrement_stock(shop, grants)},
+                        new_run_dir(spark, "decrement_stock"), "product_stock")
 
 
 def placed_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fulfilment.place_orders(read_shop(spark, base_dir), _orders_log(spark, base_dir)).result
+    return jobs.run_place_orders(read_shop(spark, base_dir), _orders_log(spark, base_dir), new_run_dir(spark, "place_orders"))
 
 
 def recorded_returns(spark: SparkSession, base_dir: str) -> DataFrame:
-    shop = read_shop(spark, base_dir)
-    return fulfilment.record_returns(shop, read_log(spark, base_dir, "return_requests")).result
+    return jobs.run_record_returns(read_shop(spark, base_dir), read_log(spark, base_dir, "return_requests"),
+                                   new_run_dir(spark, "record_returns"))
 
 
 def duplicate_customer_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fulfilment.merge_duplicate_customers(read_shop(spark, base_dir))[0]
+    result, customers, orders = fulfilment.merge_duplicate_customers(read_shop(spark, base_dir))
+    return jobs.written({"merged_customers": result, "customers": customers, "orders": orders},
+                        new_run_dir(spark, "merge_duplicate_customers"), "merged_customers")
 
 
 # --- stored-table checks, change log, exports ----------------------------------
@@ -317,85 +338,89 @@ def _changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_log(spark, base_dir, "change_requests")
 
 
-def _output_dir(spark: SparkSession, job: str) -> str | None:
-    """A fresh run folder when the session names a shared output or checkpoint folder."""
-    try:
-        return new_run_dir(spark, job)
-    except RuntimeError:
-        return None
-
-
 def checked_shop_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     shop = read_shop(spark, base_dir)
-    out = _output_dir(spark, "load_shop_tables")
-    if out is None:
-        return quality.check_shop(shop).summary
+    out = new_run_dir(spark, "load_shop_tables")
     return quality.load_checked_tables(shop, out)
 
 
 def validated_change_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    shop = read_shop(spark, base_dir)
-    return changes.validate_change_requests(_changes(spark, base_dir), shop.managers).select(
-        "seq", "entity", "action", "target_id", "char_id", "valid", "reason")
+    return jobs.run_change_requests(read_shop(spark, base_dir), _changes(spark, base_dir),
+                                    new_run_dir(spark, "validate_change_requests"))
+
+
+def _parsed_changes(shop: Shop, spark: SparkSession, base_dir: str) -> DataFrame:
+    """The change log parsed once for all tables that a job writes."""
+    return materialize(changes.parse_changes(_changes(spark, base_dir), shop.managers))
 
 
 def product_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return changes.apply_product_changes(read_shop(spark, base_dir), _changes(spark, base_dir)).table
+    """New product snapshot, with values, lines and returns of deleted products gone."""
+    shop = read_shop(spark, base_dir)
+    done = changes.apply_product_changes(shop, None, _parsed_changes(shop, spark, base_dir))
+    after = changes.cascade_product_deletes(shop, materialize(done.table))
+    return jobs.written({
+        "products": after.products, "product_values": after.product_values, "order_items": after.order_items,
+        "returns": after.returns, "rejects": done.rejects}, new_run_dir(spark, "apply_product_changes"), "products")
 
 
 def category_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return changes.apply_category_changes(read_shop(spark, base_dir), _changes(spark, base_dir))[0].table
+    shop = read_shop(spark, base_dir)
+    done, products = changes.apply_category_changes(shop, None, _parsed_changes(shop, spark, base_dir))
+    return jobs.written({"categories": done.table, "products": products, "rejects": done.rejects},
+                        new_run_dir(spark, "apply_category_changes"), "categories")
 
 
 def characteristic_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     shop = read_shop(spark, base_dir)
-    return changes.apply_characteristic_changes(shop, _changes(spark, base_dir))[0].table
+    done, values = changes.apply_characteristic_changes(shop, None, _parsed_changes(shop, spark, base_dir))
+    return jobs.written({"characteristics": done.table, "product_values": values, "rejects": done.rejects},
+                        new_run_dir(spark, "apply_characteristic_changes"), "characteristics")
 
 
 def attribute_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return changes.apply_attribute_changes(read_shop(spark, base_dir), _changes(spark, base_dir)).table
+    shop = read_shop(spark, base_dir)
+    done = changes.apply_attribute_changes(shop, None, _parsed_changes(shop, spark, base_dir))
+    return jobs.written({"product_values": done.table, "rejects": done.rejects},
+                        new_run_dir(spark, "apply_attribute_changes"), "product_values")
 
 
 def customer_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return changes.apply_customer_changes(read_shop(spark, base_dir), _changes(spark, base_dir))[0].table
+    shop = read_shop(spark, base_dir)
+    done, after = changes.apply_customer_changes(shop, None, _parsed_changes(shop, spark, base_dir))
+    return jobs.written({
+        "customers": after.customers, "orders": after.orders, "order_items": after.order_items,
+        "returns": after.returns, "rejects": done.rejects}, new_run_dir(spark, "apply_customer_changes"), "customers")
 
 
 def order_patches(spark: SparkSession, base_dir: str) -> DataFrame:
-    return changes.patch_orders(read_shop(spark, base_dir), _changes(spark, base_dir)).table
+    shop = read_shop(spark, base_dir)
+    done = changes.patch_orders(shop, None, _parsed_changes(shop, spark, base_dir))
+    return jobs.written({"orders": done.table, "rejects": done.rejects}, new_run_dir(spark, "patch_orders"), "orders")
 
 
 def return_patches(spark: SparkSession, base_dir: str) -> DataFrame:
-    return changes.patch_returns(read_shop(spark, base_dir), _changes(spark, base_dir)).table
+    shop = read_shop(spark, base_dir)
+    done = changes.patch_returns(shop, None, _parsed_changes(shop, spark, base_dir))
+    return jobs.written({"returns": done.table, "rejects": done.rejects}, new_run_dir(spark, "patch_returns"), "returns")
 
 
 def new_managers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return changes.insert_managers(read_shop(spark, base_dir), _changes(spark, base_dir))[0]
+    shop = read_shop(spark, base_dir)
+    applied, done = changes.insert_managers(shop, None, _parsed_changes(shop, spark, base_dir))
+    return jobs.written({"managers": done.table, "new_managers": applied, "rejects": done.rejects},
+                        new_run_dir(spark, "insert_managers"), "new_managers")
 
 
 def statistics_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     shop = read_shop(spark, base_dir)
-    out = _output_dir(spark, "refresh_statistics")
-    if out is None:
-        counts = None
-        for name, df in jobs.statistics_tables(shop).items():
-            row = df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(name).alias("name"), "rows")
-            counts = row if counts is None else counts.unionByName(row)
-        return counts
+    out = new_run_dir(spark, "refresh_statistics")
     return jobs.refresh_statistics(shop, os.path.dirname(out), os.path.basename(out))
 
 
 def exported_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     shop = read_shop(spark, base_dir)
-    out = _output_dir(spark, "export_reports_json")
-    if out is None:
-        parts = [("products", reports.product_report(shop)), ("customers", reports.customer_report(shop, AS_OF)),
-                 ("categories", reports.category_report(shop))]
-        counts = None
-        for name, df in parts:
-            row = df.agg(F.count(F.lit(1)).cast("long").alias("documents")).select(
-                F.lit(name).alias("report"), "documents")
-            counts = row if counts is None else counts.unionByName(row)
-        return counts
+    out = new_run_dir(spark, "export_reports_json")
     return reports.export_reports_json(shop, out, AS_OF)
 
 
@@ -417,28 +442,20 @@ def all_request_logs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def streamed_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = _output_dir(spark, "stream_daily_sales")
-    if out is None:
-        return stats._sales(read_shop(spark, base_dir), F.to_date("creation_time"), "day")
+    out = new_run_dir(spark, "stream_daily_sales")
     return daily_sales.run_daily_sales(spark, base_dir, base_dir, out)
 
 
 def streamed_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = _output_dir(spark, "stream_place_orders")
-    if out is None:
-        return placed_orders(spark, base_dir)
+    out = new_run_dir(spark, "stream_place_orders")
     return streams.run_place_orders(spark, base_dir, base_dir, out)
 
 
 def streamed_returns(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = _output_dir(spark, "stream_record_returns")
-    if out is None:
-        return recorded_returns(spark, base_dir)
+    out = new_run_dir(spark, "stream_record_returns")
     return streams.run_record_returns(spark, base_dir, base_dir, out)
 
 
 def streamed_product_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = _output_dir(spark, "stream_product_changes")
-    if out is None:
-        return product_changes(spark, base_dir)
+    out = new_run_dir(spark, "stream_product_changes")
     return streams.run_product_changes(spark, base_dir, base_dir, out)

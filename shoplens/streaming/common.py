@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -27,15 +28,21 @@ def write_delta(df: DataFrame, root: str, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(root, table, f"batch_id={batch_id}"))
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The rows under ``path``, or none where the folder does not exist yet; other read errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_deltas(spark: SparkSession, root: str, table: str, schema: T.StructType,
                 before: int | None = None) -> DataFrame:
     """All delta rows of ``table`` (optionally only batches before ``before``), without the batch id."""
     path = os.path.join(root, table)
-    try:
-        df = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])) \
-            .parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    df = read_if_written(spark, path, T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
     if before is not None:
         df = df.where(df["batch_id"] < before)
     return df.select(*schema.fieldNames())

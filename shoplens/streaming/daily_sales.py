@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.sources.tables import TABLE_SCHEMAS, struct_type
-from shoplens.streaming.common import file_stream, run_available
+from shoplens.streaming.common import file_stream, read_if_written, run_available
 
 
 def order_facts(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -75,8 +75,5 @@ DAILY_SCHEMA = "order_count long, total_money double, day date"
 
 def read_daily(spark: SparkSession, root: str) -> DataFrame:
     """The current daily table; empty until some order with lines has been seen."""
-    try:
-        df = spark.read.schema(DAILY_SCHEMA).parquet(os.path.join(root, "daily"))
-    except Exception:
-        df = spark.createDataFrame([], DAILY_SCHEMA)
+    df = read_if_written(spark, os.path.join(root, "daily"), DAILY_SCHEMA)
     return df.select("day", "order_count", "total_money")
