@@ -16,6 +16,7 @@ from shoplens.llm.sentencepiece_fst import encode_pieces
 from shoplens.llm.sharding import hilbert_shards
 from shoplens.llm.simhash import near_duplicates
 from shoplens.llm.substring_dedup import remove_repeated_passages
+from shoplens.llm.suffix_dedup import remove_repeated_bytes
 
 #: Score from which a document counts as good text.
 MIN_QUALITY = 0.7
@@ -95,3 +96,8 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, and whether they decode to its text."""
     return encode_pieces(read(spark, base_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def byte_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the 50-byte strings an earlier document holds."""
+    return remove_repeated_bytes(read(spark, base_dir, "documents"), length=50).drop("kept")
