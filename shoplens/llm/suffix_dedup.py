@@ -75,12 +75,13 @@ def _repeated(lists: pd.DataFrame) -> pd.DataFrame:
 
 def _suffixes(texts: pd.DataFrame, marks: pd.DataFrame, length: int) -> pd.DataFrame:
     """Stretches of text whose strings share a repeated name; whole copies are left out."""
-    names = np.concatenate([np.empty(0, np.uint64)] + [_unpack(p) for p in marks["names"].dropna()])
+    # Six-byte names never reach the last entry, so every search ends on one.
+    names = np.unique(np.concatenate([np.array([~np.uint64(0)])] + [_unpack(p) for p in marks["names"].dropna()]))
     copies, rows = set(marks["doc_id"].dropna().astype(int)), []
     for doc, text in zip(texts["doc_id"], texts["text"]):
         if doc not in copies:
             starts, ends, found = _runs(text, length)
-            shared = np.isin(found & _LOW, names)
+            shared = names[np.searchsorted(names, found & _LOW)] == found & _LOW
             rows += [(name, doc, a, text[a:b + length - 1]) for a, b, name in zip(
                 starts[shared].tolist(), ends[shared].tolist(), found[shared].view(np.int64).tolist())]
     return pd.DataFrame(rows, columns=["name", "doc_id", "at", "stretch"])
