@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.ranking import DEFAULT_BUCKET_WIDTH, number_rows, running_sum_before
 from shoplens.operators.stats import manager_load
+from shoplens.session import materialize
 from shoplens.sources.tables import Shop, distinct_requests
 
 ORDER_TYPES = ("shipping", "pickup")
@@ -188,17 +189,18 @@ def place_orders(shop: Shop, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_
     ``result`` has one row per distinct seq: ``accepted``, ``reason``,
     ``customer_id``, ``manager_id``, ``lines`` (positive grants) and
     ``units``.  New orders are ``processing`` and dated ``received_at``;
-    lines copy the product's current price.
+    lines copy the product's current price.  The checked requests and the
+    grants are materialised, since every table here is built from them.
     """
-    checked = checked_order_requests(log)
-    valid = number_rows(checked.where(F.col("reason").isNull()).drop("reason"), "seq", out="k",
-                        bucket_width=bucket_width)
+    checked = materialize(checked_order_requests(log))
+    valid = materialize(number_rows(checked.where(F.col("reason").isNull()).drop("reason"), "seq", out="k",
+                                    bucket_width=bucket_width))
     resolved = resolve_customers(shop, valid)
     cust = (valid.select("seq", *[F.col("customer_info")[f].alias(f) for f in CUSTOMER_KEY])
             .join(resolved.select(*CUSTOMER_KEY, "resolved_id"), list(CUSTOMER_KEY))
             .select("seq", F.col("resolved_id").alias("customer_id")))
     managers = assign_managers(shop, valid, bucket_width)
-    grants = allocate_stock(shop, valid, bucket_width)
+    grants = materialize(allocate_stock(shop, valid, bucket_width))
     per_request = grants.groupBy("seq").agg(
         F.count_if(F.col("granted") > 0).alias("lines"), F.sum("granted").alias("units"))
     accepted = F.col("reason").isNull()
@@ -258,10 +260,11 @@ def record_returns(shop: Shop, log: DataFrame, bucket_width: int = DEFAULT_BUCKE
     (a stored return or an earlier accepted request for the line).
     Returned units are never put back in stock.
     """
-    reqs = distinct_requests(log).withColumnRenamed("reason", "reason_text")
+    reqs = materialize(distinct_requests(log).withColumnRenamed("reason", "reason_text"))
     actors = shop.managers.select(F.col("id").alias("actor_id"), "permissions")
     orders = shop.orders.select(F.col("id").alias("order_id"), F.lit(True).alias("order_known"))
-    lines = (shop.order_items.groupBy("order_id", "product_id")
+    lines = (shop.order_items.join(reqs.select("order_id").distinct(), "order_id", "left_semi")
+             .groupBy("order_id", "product_id")
              .agg(F.min("id").alias("order_item_id"), F.min_by("quantity", "id").alias("line_quantity")))
     stored = (shop.returns.select(F.col("order_item_id").alias("r_line")).distinct()
               .withColumn("stored_return", F.lit(True)))
