@@ -9,6 +9,7 @@ the scan because the projection is a plain ``select`` of casts.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,9 +118,18 @@ def read_table(spark: SparkSession, base_dir: str, table: str, fmt: str = "parqu
     return conform(_read(spark, path, fmt), TABLE_SCHEMAS[table])
 
 
+def shop_from(load: Callable[[str], DataFrame]) -> Shop:
+    """A shop whose nine tables ``load`` fetches by name (``shop_products``, ...), from wherever they are stored.
+
+    For example ``spark.table`` for catalogue tables, or a function that reads
+    each name over JDBC.
+    """
+    return Shop(**{name: conform(load(TABLE_FILES[name]), columns) for name, columns in TABLE_SCHEMAS.items()})
+
+
 def read_shop(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> Shop:
     """Read all nine stored tables from ``base_dir`` (files ``shop_<table>.<fmt>``)."""
-    return Shop(**{name: read_table(spark, base_dir, name, fmt) for name in TABLE_SCHEMAS})
+    return shop_from(lambda stem: _read(spark, os.path.join(base_dir, f"{stem}.{fmt}"), fmt))
 
 
 def read_log(spark: SparkSession, base_dir: str, log: str, fmt: str = "parquet") -> DataFrame:
