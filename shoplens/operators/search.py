@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.functions.expressions import contains_ci, endswith_ci, fold_upper, startswith_ci
+from shoplens.functions.expressions import contains_ci, endswith_ci, startswith_ci
 from shoplens.sources.tables import Shop
 
 # Entities a search can start from.
