@@ -17,7 +17,7 @@ bounded whatever the sales volume.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,18 +75,18 @@ def trend(pos: Column) -> Column:
     return F.when(n >= 2, total / (n - 1).cast("double")).otherwise(F.lit(0.0))
 
 
-def demand_scores(daily: DataFrame) -> DataFrame:
+def demand_scores(daily: DataFrame, keys: tuple[str, ...] = ("product_id",)) -> DataFrame:
     """Per product: ``days``, ``verdict`` (short, flat or eligible), ``buy``, ``ret``, ``coef``."""
-    series = daily.groupBy("product_id").agg(
+    series = daily.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct("day", "items", "returns"))).alias("s"))
     items = F.transform("s", lambda e: e["items"])
     rets = F.transform("s", lambda e: e["returns"])
     days = F.size("s").cast("long")
     flat = (F.size(F.array_distinct(items)) == 1) & (F.size(F.array_distinct(rets)) == 1)
     verdict = F.when(days < 3, "short").when(flat, "flat").otherwise("eligible")
-    staged = series.select("product_id", days.alias("days"), verdict.alias("verdict"),
+    staged = series.select(*keys, days.alias("days"), verdict.alias("verdict"),
                            positive(items).alias("items_pos"), positive(rets).alias("rets_pos"))
-    scored = staged.select("product_id", "days", "verdict", trend(F.col("items_pos")).alias("buy"),
+    scored = staged.select(*keys, "days", "verdict", trend(F.col("items_pos")).alias("buy"),
                            (-trend(F.col("rets_pos"))).alias("ret"))
     return scored.withColumn("coef", F.col("buy") * F.lit(BUY_WEIGHT) + F.col("ret") * F.lit(RETURN_WEIGHT))
 
@@ -140,6 +140,64 @@ def price_summary(shop: Shop, corrected: bool = False, as_of: datetime | str | N
                        F.count_if(moved).cast("long").alias("recommended"))
 
 
+def _days_after(first: str, moment: str) -> Column:
+    """Days from midnight of ``first`` to ``moment``, rounded up."""
+    day = F.to_date(moment)
+    return F.datediff(day, F.lit(first).cast("date")) + (F.col(moment) > day.cast("timestamp_ntz")).cast("int")
+
+
+def price_backtest(shop: Shop, first: str, last: str) -> DataFrame:
+    """What the recommender would have advised each week, and what demand did next.
+
+    Cut-offs are the midnights of every seventh day from ``first`` to
+    ``last``.  At each one, a product's lines of the 14 days before decide
+    the advice (``none``, ``up`` or ``down``); returns count once they have
+    arrived.  Returns ``(cut_off, action, products, lines_before,
+    lines_after)``, with a row for each action at each cut-off;
+    ``lines_after`` are the lines of the same products in the 14 days after.
+
+    A line made in the week before cut-off ``w`` lies before cut-offs ``w``
+    and ``w + 1`` and after ``w - 1`` and ``w - 2``.  Lines are therefore
+    summed per product, week and day first, and only the sums are repeated.
+    """
+    orders = shop.orders.select(F.col("id").alias("order_id"), F.to_date("creation_time").alias("day"),
+                                F.ceil(_days_after(first, "creation_time") / 7).cast("int").alias("week"))
+    returned = (shop.returns.select("order_item_id", "quantity", _days_after(first, "creation_time").alias("after"))
+                .groupBy(F.col("order_item_id").alias("id")).agg(F.collect_list(F.struct("after", "quantity")).alias("r")))
+
+    def units_by(week: Column) -> Column:
+        return F.sum(F.aggregate(F.filter(F.coalesce("r", F.array()), lambda x: x["after"] <= week * 7),
+                                 F.lit(0).cast("long"), lambda total, x: total + x["quantity"]))
+
+    sold = (shop.order_items.select("id", "order_id", "product_id").join(orders, "order_id").join(returned, "id", "left")
+            .groupBy("product_id", "week", "day")
+            .agg(F.count(F.lit(1)).alias("items"), units_by(F.col("week")).alias("returns"),
+                 units_by(F.col("week") + 1).alias("later_returns")))
+    none = F.lit(0).cast("long")
+    spread = sold.select("product_id", "day", F.inline(F.array(*[
+        F.struct((F.col("week") + shift).alias("week"), items.alias("items"), returns.alias("returns"), after.alias("after"))
+        for shift, items, returns, after in (
+            (0, F.col("items"), F.col("returns"), none), (1, F.col("items"), F.col("later_returns"), none),
+            (-1, none, none, F.col("items")), (-2, none, none, F.col("items")))])))
+    daily = (spread.groupBy("product_id", "week", "day")
+             .agg(F.sum("items").alias("items"), F.sum("returns").alias("returns"), F.sum("after").alias("after")))
+    keys = ("product_id", "week")
+    coef = F.round("coef", 9)
+    advice = demand_scores(daily.where("items > 0"), keys).select(*keys, F.when(
+        (F.col("verdict") != "eligible") | ((coef > -DEAD_BAND) & (coef < DEAD_BAND)), "none")
+        .when(coef < 0, "down").otherwise("up").alias("action"))
+    lines = daily.groupBy(*keys).agg(F.sum("items").alias("before"), F.sum("after").alias("after"))
+    totals = (advice.join(lines, list(keys)).groupBy("week", "action")
+              .agg(F.count(F.lit(1)).alias("products"), F.sum("before").alias("lines_before"),
+                   F.sum("after").alias("lines_after")))
+    weeks = (date.fromisoformat(last) - date.fromisoformat(first)).days // 7 + 1
+    every = shop.orders.sparkSession.range(weeks).select(
+        F.col("id").cast("int").alias("week"), F.explode(F.array(*map(F.lit, ("none", "up", "down")))).alias("action"))
+    return every.join(totals, ["week", "action"], "left").select(
+        F.date_add(F.lit(first).cast("date"), F.col("week") * 7).alias("cut_off"), "action",
+        *[F.coalesce(c, none).alias(c) for c in ("products", "lines_before", "lines_after")])
+
+
 DAILY_DEMAND_SQL = """
 SELECT i.product_id, CAST(dayofyear(o.creation_time) AS INTEGER) AS day,
        CAST(COUNT(i.id) AS BIGINT) AS items, CAST(SUM(COALESCE(r.quantity, 0)) AS BIGINT) AS returns
@@ -160,3 +218,30 @@ LEFT JOIN shop_returns r ON r.order_item_id = i.id
 WHERE o.creation_time > TIMESTAMP '2026-12-18 00:00:00' AND o.creation_time <= TIMESTAMP '2027-01-01 00:00:00'
 GROUP BY 1, 2
 """
+
+PRICE_BACKTEST_SQL = """
+WITH cuts AS (SELECT unnest(generate_series(TIMESTAMP '2023-01-15', TIMESTAMP '2026-12-06', INTERVAL 7 DAY)) AS cut),
+lines AS (SELECT i.id, product_id, creation_time AS t FROM shop_order_items i JOIN shop_orders o ON o.id = order_id),
+daily AS (SELECT cut, product_id, CAST(t AS DATE) AS day, COUNT(DISTINCT l.id) AS items, COALESCE(SUM(r.quantity), 0) AS rets
+          FROM cuts JOIN lines l ON t > cut - INTERVAL 14 DAY AND t <= cut
+          LEFT JOIN shop_returns r ON r.order_item_id = l.id AND r.creation_time <= cut GROUP BY ALL),
+buys AS (SELECT cut, product_id, AVG((items - p) / p) AS trend FROM (
+           SELECT *, LAG(items) OVER (PARTITION BY cut, product_id ORDER BY day) AS p FROM daily WHERE items > 0)
+         WHERE p IS NOT NULL GROUP BY ALL),
+backs AS (SELECT cut, product_id, AVG((rets - p) / p) AS trend FROM (
+            SELECT *, LAG(rets) OVER (PARTITION BY cut, product_id ORDER BY day) AS p FROM daily WHERE rets > 0)
+          WHERE p IS NOT NULL GROUP BY ALL),
+series AS (SELECT cut, product_id, SUM(items) AS n,
+                  COUNT(*) >= 3 AND (MIN(items) < MAX(items) OR MIN(rets) < MAX(rets)) AS eligible
+           FROM daily GROUP BY ALL),
+later AS (SELECT cut, product_id, COUNT(*) AS n FROM cuts JOIN lines ON t > cut AND t <= cut + INTERVAL 14 DAY GROUP BY ALL),
+scored AS (SELECT s.*, ROUND(1.2 * COALESCE(b.trend, 0) - 0.7 * COALESCE(k.trend, 0), 9) AS coef, COALESCE(a.n, 0) AS after
+           FROM series s LEFT JOIN buys b USING (cut, product_id) LEFT JOIN backs k USING (cut, product_id)
+           LEFT JOIN later a USING (cut, product_id)),
+advised AS (SELECT *, CASE WHEN NOT eligible OR coef > -0.25 AND coef < 0.25 THEN 'none' WHEN coef < 0 THEN 'down' ELSE 'up' END
+            AS action FROM scored)
+SELECT CAST(c.cut AS DATE) AS cut_off, x.action, COUNT(a.product_id) AS products,
+       CAST(COALESCE(SUM(a.n), 0) AS BIGINT) AS lines_before, CAST(COALESCE(SUM(a.after), 0) AS BIGINT) AS lines_after
+FROM cuts c CROSS JOIN (VALUES ('none'), ('up'), ('down')) x(action)
+LEFT JOIN advised a ON a.cut = c.cut AND a.action = x.action GROUP BY ALL
+"""

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import adhoc, changes, documents, fulfilment, pricing, reports, search, stats
+from shoplens.operators import adhoc, baskets, changes, documents, fulfilment, pricing, reports, search, stats
 from shoplens.plans import jobs, replay
 from shoplens.session import materialize, new_run_dir
 from shoplens.sources import quality
@@ -281,6 +281,15 @@ def price_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return pricing.price_summary(read_shop(spark, base_dir))
 
 
+def weekly_price_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The recommender replayed at every week with two weeks of orders on either side."""
+    return pricing.price_backtest(read_shop(spark, base_dir), "2023-01-15", "2026-12-06")
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.bought_together(read_shop(spark, base_dir))
+
+
 # --- order placement and returns ---------------------------------------------
 
 def _orders_log(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.operators import pricing
+from shoplens.operators import baskets, pricing
 from shoplens.sources.tables import read_shop
 from tests.conftest import assert_same_rows
 
@@ -95,3 +96,26 @@ def test_trend_is_zero_for_fewer_than_two_positive(spark):
     df = spark.createDataFrame([([0, 0, 5],), ([],), ([3, 6],)], "v array<long>")
     got = [r[0] for r in df.select(pricing.trend(pricing.positive(F.col("v")))).collect()]
     assert got == [0.0, 0.0, 1.0]
+
+
+def test_backtest_matches_a_join_per_cut_off(spark, sf_dir, duck):
+    got = pricing.price_backtest(read_shop(spark, sf_dir), "2023-01-15", "2026-12-06")
+    assert_same_rows(got, duck.execute(pricing.PRICE_BACKTEST_SQL).fetchall(), key=[0, 1])
+
+
+def test_backtest_edges(spark):
+    # Made-up orders of one product on the edges of the windows around Sunday 2026-01-18.
+    times = ["2026-01-04 00:00:00", "2026-01-04 00:00:01", "2026-01-18 00:00:00", "2026-01-18 00:00:01",
+             "2026-02-01 00:00:00", "2026-02-01 00:00:01"]
+    orders = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "id long, t string").select(
+        "id", F.col("t").cast("timestamp_ntz").alias("creation_time"))
+    lines = orders.select("id", F.col("id").alias("order_id"), F.lit(7).cast("long").alias("product_id"))
+    returns = orders.select(F.col("id").alias("order_item_id"), F.lit(1).alias("quantity"), "creation_time").limit(0)
+    shop = SimpleNamespace(orders=orders, order_items=lines, returns=returns)
+    rows = pricing.price_backtest(shop, "2026-01-18", "2026-01-18").collect()
+    assert {r["action"]: tuple(r)[2:] for r in rows} == {"none": (1, 2, 2), "up": (0, 0, 0), "down": (0, 0, 0)}
+
+
+def test_partners_match_a_count_of_all_pairs(spark, sf_dir, duck):
+    assert_same_rows(baskets.bought_together(read_shop(spark, sf_dir)),
+                     duck.execute(baskets.BOUGHT_TOGETHER_SQL).fetchall(), key=[0, 1])
