@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators import changes, fulfilment, pricing, reports, stats
+from shoplens.session import materialize
 from shoplens.sources.tables import TABLE_FILES, Shop
 
 
@@ -95,7 +96,7 @@ def refresh_statistics(shop: Shop, root: str, run_id: str) -> DataFrame:
 
 def run_change_requests(shop: Shop, log: DataFrame, out_dir: str) -> DataFrame:
     """Validate the change log; write typed records per entity and the rejected requests."""
-    validated = changes.validate_change_requests(log, shop.managers)
+    validated = materialize(changes.validate_change_requests(log, shop.managers, shop.orders))
     path = os.path.join(out_dir, "validated")
     validated.drop("__body").write.mode("errorifexists").parquet(path)
     for entity in changes.FIELDS:

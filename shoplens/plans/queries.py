@@ -437,17 +437,13 @@ def sales_per_category_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     return adhoc.run_sql(read_shop(spark, base_dir), adhoc.SALES_PER_CATEGORY_SQL)
 
 
-# --- whole-log replays and streams ---------------------------------------------
+# --- whole-log replay and streams ---------------------------------------------
 
 def whole_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return replay.table_counts(replay.apply_change_log(read_shop(spark, base_dir), _changes(spark, base_dir)))
-
-
-def all_request_logs(spark: SparkSession, base_dir: str) -> DataFrame:
-    shop = read_shop(spark, base_dir)
-    done = replay.replay_request_logs(shop, _orders_log(spark, base_dir),
-                                      read_log(spark, base_dir, "return_requests"), _changes(spark, base_dir))
-    return replay.table_counts(done)
+    """Rows of every table after the change log, and of its rejects; all are written."""
+    done = replay.apply_change_log(read_shop(spark, base_dir), _changes(spark, base_dir))
+    paths = jobs.write_tables(replay.tables_to_write(done), new_run_dir(spark, "apply_change_requests"))
+    return replay.table_counts({name: spark.read.parquet(path) for name, path in paths.items()})
 
 
 def streamed_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:

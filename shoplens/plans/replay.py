@@ -1,23 +1,23 @@
-"""Whole-log replays: every change route, and all three request logs together.
-
-The change log is applied entity by entity in foreign-key order
-(categories, products, characteristics, attribute values, customers,
-orders, returns, managers), each entity's requests in seq order, so a
-product request sees the categories as changed by the log.  The three logs
-are then replayed day by day of receipt: within each day the catalogue and
-customer changes run first, then the orders, then the returns, each on the
-shop as the previous step left it.  Each day's snapshot is checkpointed to
-the shared folder so lineage does not grow with the number of days.
+"""The whole change log, every route in order of arrival, applied to all tables at once.
+
+Requests of one entity depend on others only through deletions: a product
+cannot move to a category that is gone, an attribute cannot be set on a
+product that is gone, an order cannot be patched once its customer is gone.
+Whether a deletion takes effect depends on the actor's rights alone, and ids
+given to new rows cannot be named in the same log.  So the moment each id
+disappears is known from the log itself.  Every request is checked against
+those moments, and the deletions cascade once, at the end.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators import changes, fulfilment
+from shoplens.operators import changes
 from shoplens.session import materialize
 from shoplens.sources.tables import TABLE_FILES, Shop
 
@@ -28,80 +28,36 @@ class Replayed:
     rejects: DataFrame
 
 
-def _keep(df: DataFrame) -> DataFrame:
-    return materialize(df)
-
-
 def apply_change_log(shop: Shop, log: DataFrame) -> Replayed:
-    """Apply every route of the change log; each step's tables are checkpointed."""
-    parsed = _keep(changes.parse_changes(log, shop.managers))
-    rejects = []
-    cats, products = changes.apply_category_changes(shop, log, parsed)
-    shop = shop.with_tables(categories=_keep(cats.table), products=_keep(products))
-    rejects.append(_keep(cats.rejects))
-    prods = changes.apply_product_changes(shop, log, parsed)
-    shop = _cut(changes.cascade_product_deletes(shop, prods.table))
-    rejects.append(_keep(prods.rejects))
-    chars, values = changes.apply_characteristic_changes(shop, log, parsed)
-    shop = shop.with_tables(characteristics=_keep(chars.table), product_values=_keep(values))
-    rejects.append(_keep(chars.rejects))
-    attrs = changes.apply_attribute_changes(shop, log, parsed)
-    shop = shop.with_tables(product_values=_keep(attrs.table))
-    rejects.append(_keep(attrs.rejects))
-    custs, shop = changes.apply_customer_changes(shop, log, parsed)
-    shop = _cut(shop)
-    rejects.append(_keep(custs.rejects))
-    orders = changes.patch_orders(shop, log, parsed)
-    shop = shop.with_tables(orders=_keep(orders.table))
-    rejects.append(_keep(orders.rejects))
-    rets = changes.patch_returns(shop, log, parsed)
-    shop = shop.with_tables(returns=_keep(rets.table))
-    rejects.append(_keep(rets.rejects))
-    _, mgrs = changes.insert_managers(shop, log, parsed)
-    shop = shop.with_tables(managers=_keep(mgrs.table))
-    rejects.append(_keep(mgrs.rejects))
-    out = rejects[0]
-    for part in rejects[1:]:
-        out = out.unionByName(part)
-    return Replayed(shop, out)
-
-
-def _cut(shop: Shop) -> Shop:
-    """Checkpoint every table so the next step starts from materialised rows."""
-    return Shop(**{name: materialize(df) for name, df in shop.tables().items()})
-
-
-def replay_request_logs(shop: Shop, orders_log: DataFrame, returns_log: DataFrame,
-                        changes_log: DataFrame) -> Replayed:
-    """Replay the three logs day by day of receipt; returns the final shop and all rejects."""
-    days = sorted(r[0] for r in orders_log.select(F.to_date("received_at")).union(
-        returns_log.select(F.to_date("received_at"))).union(
-        changes_log.select(F.to_date("received_at"))).distinct().collect())
-    rejects = None
-    for day in days:
-        on_day = F.to_date("received_at") == F.lit(day)
-        changed = apply_change_log(shop, changes_log.where(on_day))
-        placed = fulfilment.place_orders(changed.shop, orders_log.where(on_day))
-        shop = _cut(changed.shop.with_tables(orders=placed.orders, order_items=placed.order_items,
-                                             customers=placed.customers, products=placed.products))
-        returned = fulfilment.record_returns(shop, returns_log.where(on_day))
-        shop = _cut(shop.with_tables(returns=returned.returns))
-        step = (changed.rejects.select("seq", F.lit("change_requests").alias("log"), "reason")
-                .unionByName(placed.rejects.select("seq", F.lit("order_requests").alias("log"), "reason"))
-                .unionByName(returned.rejects.select("seq", F.lit("return_requests").alias("log"), "reason"))
-                )
-        step = materialize(step)
-        rejects = step if rejects is None else rejects.unionByName(step)
-    return Replayed(shop, rejects)
-
-
-def table_counts(replayed: Replayed) -> DataFrame:
-    """``(table_name, rows)`` of every snapshot table plus the rejected requests."""
-    out = None
-    for name, df in replayed.shop.tables().items():
-        row = df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
-            F.lit(TABLE_FILES[name]).alias("table_name"), "rows")
-        out = row if out is None else out.unionByName(row)
-    rej = replayed.rejects.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
-        F.lit("rejects").alias("table_name"), "rows")
-    return out.unionByName(rej)
+    """The shop after every request of the log, and the requests it refused with a reason."""
+    parsed = materialize(changes.parse_changes(log, shop.managers))
+    products = changes.apply_product_changes(shop, log, parsed, whole_log=True)
+    attributes = changes.apply_attribute_changes(shop, log, parsed, whole_log=True)
+    orders = changes.patch_orders(shop, log, parsed, whole_log=True)
+    returns = changes.patch_returns(shop, log, parsed, whole_log=True)
+    _, managers = changes.insert_managers(shop, log, parsed)
+
+    patched = shop.with_tables(products=materialize(products.table), product_values=attributes.table,
+                               orders=orders.table, returns=returns.table, managers=managers.table)
+    categories, in_categories = changes.apply_category_changes(patched, log, parsed)
+    characteristics, values = changes.apply_characteristic_changes(patched, log, parsed)
+    customers, after = changes.apply_customer_changes(patched, log, parsed)
+    after = changes.cascade_product_deletes(
+        after.with_tables(categories=categories.table, characteristics=characteristics.table, product_values=values),
+        in_categories)
+
+    entities = [products, attributes, orders, returns, managers, categories, characteristics, customers]
+    nowhere = parsed.where(~F.coalesce(F.col("entity").isin(*changes.FIELDS), F.lit(False))).select(
+        "seq", "received_at", "method", "path", "body", F.lit("unknown_route").alias("reason"))
+    return Replayed(after, reduce(DataFrame.unionByName, [e.rejects for e in entities], nowhere))
+
+
+def tables_to_write(done: Replayed) -> dict[str, DataFrame]:
+    return done.shop.tables() | {"rejects": done.rejects}
+
+
+def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """``(table_name, rows)`` of every table."""
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(TABLE_FILES.get(name, name)).alias("table_name"), "rows")
+        for name, df in tables.items()])

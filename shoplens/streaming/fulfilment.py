@@ -30,6 +30,7 @@ RETURN_RESULT = T.StructType([
     T.StructField("reason", T.StringType()), T.StructField("order_item_id", T.LongType()),
     T.StructField("quantity", T.IntegerType())])
 UNITS = T.StructType([T.StructField("product_id", T.LongType()), T.StructField("units", T.LongType())])
+IDS = T.StructType([T.StructField("id", T.LongType())])
 SEQS = T.StructType([T.StructField("seq", T.LongType())])
 
 
@@ -106,7 +107,9 @@ def run_product_changes(spark: SparkSession, shop_dir: str, log_dir: str, root:
     """Keep the product table current from the change-log stream; returns the latest snapshot.
 
     Each batch merges its product requests into the previous batch's
-    snapshot and writes the result as that batch's snapshot.
+    snapshot and writes the result as that batch's snapshot.  Ids of products
+    that the stream created are remembered, as later requests cannot mean
+    them; so the result does not depend on where batches are cut.
     """
     base = read_shop(spark, shop_dir)
     schema = _table("products")
@@ -121,8 +124,11 @@ def run_product_changes(spark: SparkSession, shop_dir: str, log_dir: str, root:
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = _fresh(batch, root, batch_id).persist()
         shop = base.with_tables(products=current(batch_id))
-        applied = changes.apply_product_changes(shop, fresh)
+        created = read_deltas(spark, root, "created", IDS, batch_id)
+        applied = changes.apply_product_changes(shop, fresh, created=created)
         write_delta(applied.table, root, "products", batch_id)
+        products = spark.read.schema(schema).parquet(os.path.join(root, "products", f"batch_id={batch_id}"))
+        write_delta(products.select("id").join(shop.products, "id", "left_anti"), root, "created", batch_id)
         write_delta(applied.rejects, root, "rejects", batch_id)
         write_delta(fresh.select("seq").distinct(), root, "seen", batch_id)
         write_delta(spark.createDataFrame([(batch_id,)], "v long"), root, "version", batch_id)
