@@ -84,17 +84,20 @@ def customer_stats(shop: Shop, corrected: bool = False) -> DataFrame:
     sums every line and return once.
     """
     lines = _customer_lines(shop)
+    # One line of each order is marked, so that counting orders needs no distinct aggregate of its own.
+    in_order = F.row_number().over(Window.partitionBy("order_id").orderBy("order_id"))
+    marked = lines.withColumn("first_line", (in_order == 1).cast("int"))
     if corrected:
         item_count = F.sum("quantity")
         money = F.sum(amount())
     else:
         item_count = F.sum_distinct("quantity")
         money = F.sum_distinct(amount())
-    line_stats = lines.groupBy("customer_id").agg(
+    line_stats = marked.groupBy("customer_id").agg(
         F.count_distinct("product_id").alias("ordered_product_count"),
         item_count.cast("long").alias("ordered_item_count"),
         money.alias("total_money"),
-        (F.sum(amount()) / F.count_distinct("order_id")).alias("avg_money"))
+        (F.sum(amount()) / F.sum("first_line")).alias("avg_money"))
     returned = (shop.returns.select(F.col("order_item_id").alias("line_id"), "quantity")
                 .join(lines.select("line_id", "customer_id"), "line_id"))
     return_qty = F.sum("quantity") if corrected else F.sum_distinct("quantity")

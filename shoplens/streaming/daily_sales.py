@@ -35,17 +35,20 @@ def order_facts(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return o.unionByName(li)
 
 
+ORDERS_BY_DAY = "order_id long, money double, lines long, day date, batch_id long"
+
+
 def _update_days(root: str):
     def handle(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
+        # Written first and read back below, so the streaming state is evaluated once per batch.
         dated = changed.where(F.col("day").isNotNull())
-        if dated.isEmpty():
-            return
         (dated.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "batch_id").parquet(os.path.join(root, "orders_by_day")))
-        days = dated.select("day").distinct()
-        history = spark.read.parquet(os.path.join(root, "orders_by_day")).join(days, "day", "left_semi")
+        seen = read_if_written(spark, os.path.join(root, "orders_by_day"), ORDERS_BY_DAY)
+        days = seen.where(F.col("batch_id") == batch_id).select("day").distinct()
+        history = seen.join(days, "day", "left_semi")
         latest = history.withColumn("rn", F.row_number().over(
             Window.partitionBy("order_id").orderBy(F.desc("batch_id")))).where("rn = 1")
         daily = (latest.where(F.col("lines") > 0).groupBy("day")
