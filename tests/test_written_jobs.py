@@ -131,3 +131,18 @@ def test_customer_reports_and_their_documents(spark, sf_dir, duck):
     shop, run = read_shop(spark, sf_dir), last_run(spark, "customer_report")
     assert spark.read.parquet(os.path.join(run, "customer_orders")).count() == shop.orders.count()
     assert spark.read.parquet(os.path.join(run, "customer_returns")).count() == shop.returns.count()
+
+
+def test_exported_reports_read_back(spark):
+    base = table_dir("sf0.001")
+    shop = read_shop(spark, base)
+    counts = {r["report"]: r["documents"] for r in queries.exported_reports(spark, base).collect()}
+    assert counts == {"products": shop.products.count(), "customers": shop.customers.count(),
+                      "categories": shop.categories.count(), "customer_orders": shop.orders.count(),
+                      "customer_returns": shop.returns.count()}
+    run = last_run(spark, "export_reports_json")
+    fields = '"id"', '"customer_id"', '"items"', '"total"'
+    orders = spark.read.text(os.path.join(run, "customer_orders"))
+    assert orders.where(~F.expr(" and ".join(f"contains(value, '{f}')" for f in fields))).count() == 0
+    without_lines = shop.orders.join(shop.order_items.select(F.col("order_id").alias("id")), "id", "left_anti").count()
+    assert orders.where(F.col("value").contains('"items":[]')).count() == without_lines
