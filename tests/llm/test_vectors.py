@@ -33,6 +33,39 @@ def test_links_of_a_whole_table(spark):
     assert got["n_links"].sum() >= 0.98 * expected.sum()
 
 
+def test_every_link_of_a_large_group_and_of_near_pairs(spark):
+    rng = np.random.default_rng(3)
+    centre, lone = rng.standard_normal(64), rng.standard_normal((600, 64))
+    # Made-up vectors: one group of 5,000 around a centre, 300 near pairs and 600 others, all of one label.
+    group = centre + 0.25 * rng.standard_normal((5000, 64))
+    pairs = np.repeat(rng.standard_normal((300, 64)), 2, axis=0) + 0.15 * rng.standard_normal((600, 64))
+    table = pd.DataFrame({"vec_id": range(6200), "embedding": list(np.concatenate([group, pairs, lone]).astype("float32")), "label": 1})
+    x = np.stack(table["embedding"]).astype(float)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    expected = (x @ x.T >= 0.93).sum(1) - 1
+    assert expected[:5000].mean() > 3500 and (expected[5000:5600] == 1).mean() > 0.95
+    got = near_duplicate_vectors(spark.createDataFrame(table, VECTORS)).toPandas().set_index("vec_id").sort_index()
+    assert (got["n_links"].to_numpy() == expected).all()
+
+
+def test_groups_do_not_depend_on_partitions(spark):
+    rng = np.random.default_rng(5)
+    # Made-up near pairs; few passes and a narrow window leave some of them out.
+    near = np.repeat(rng.standard_normal((1000, 16)), 2, axis=0) + 0.2 * rng.standard_normal((2000, 16))
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(near)], VECTORS)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    found = []
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        for partitions in (1, 40):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found.append(sorted(map(tuple, near_duplicate_vectors(table, passes=2, window=8).collect())))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert found[0] == found[1]
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 0.0], 1), (2, [1.0, 0.0], 1), (3, [2.0, 0.0], 1), (4, [1.0, 0.0], 2), (5, [1.0, 0.0], None), (6, None, 1),
