@@ -36,13 +36,13 @@ KINDS = ("assign", "access", "hex", "random")
 UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
 #: Encoding: pattern of its tokens, alphabet, and the length from which ordinary strings fail its tests.
 ENCODINGS = {
-    "hex": ("^([0-9A-F]+|[0-9a-f]+)$", DIGITS + "abcdef", 48),
+    "hex": ("^([0-9A-F]+|[0-9a-f]+)$", DIGITS + "abcdef", 24),
     "base32": ("^[A-Z2-7]+$", UPPER + "234567", 32),
     "base62": ("^[A-Za-z0-9]+$", UPPER + LOWER + DIGITS, 24),
     "base64": ("^[A-Za-z0-9+/_-]+$", UPPER + LOWER + DIGITS + "+/", 24),
 }
 #: p-values are counted in steps of a twentieth of a power of ten, down to 1e-30.
-STEPS, LAST_STEP = 20, 600
+STEPS, SMALLEST = 20, 1e-30
 #: A p-value of 0.01 fails whatever the rest of the corpus looks like.
 ALWAYS_FAILS = 2 * STEPS
 SPAN = "array<struct<start:int,end:int,value:string>>"
@@ -115,7 +115,8 @@ def _tested(text: Column) -> Column:
                 F.lower(x["value"]) if alphabet.endswith("f") else x["value"])
             p = F.when(x["value"].rlike(pattern), F.when(F.length(x["value"]) >= shortest, _randomness(token, alphabet))
                        ).otherwise(p)
-        step = F.least(F.lit(LAST_STEP), F.floor(-F.log10(F.greatest(p, F.lit(1e-40))) * STEPS).cast("int"))
+        # Adding, unlike greatest(), keeps the null of a token too short to test.
+        step = F.floor(-F.log10(p + SMALLEST) * STEPS).cast("int")
         return F.struct(x["start"].alias("start"), x["end"].alias("end"), step.alias("step"),
                         F.least(F.lit(12), F.floor(F.log2(x["end"] - x["start"])).cast("int")).alias("size"))
 
