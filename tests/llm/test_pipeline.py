@@ -26,6 +26,14 @@ def test_stages_on_small_rows(spark, make_docs, prose):
     assert hidden[14].startswith("[secret]\" ") and all(hidden[i] == t for i, t in clean.items())
 
 
+def test_a_repeated_row_counts_once(spark, make_docs, prose):
+    docs = make_docs({i: " ".join(prose(i, 80)) for i in range(3)})
+    steps = dict(corpus_pipeline.STAGES)
+    one = steps["near duplicates"](spark, docs.unionByName(docs.where("doc_id = 1")), "")
+    cut = steps["repeated passages"](spark, one, "")
+    assert sorted(map(tuple, cut.collect())) == sorted(map(tuple, docs.collect()))
+
+
 def test_whole_run(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     packed = corpus_pipeline.run(spark, base)
