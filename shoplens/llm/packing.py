@@ -10,6 +10,7 @@ pieces of many tasks are packed again in the same way.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -30,6 +31,9 @@ MERGE_WINDOWS = 4
 #: Documents whose tokens are held in memory at once.
 SLICE = 500
 END_OF_TEXT = "<|endoftext|>"
+#: Runs of blanks this long are cut by hand: the split pattern steps back through a run and gives up at about a million.
+LONG_RUN = 100_000
+_LONG_BLANKS = re.compile(r"[^\S\x1c-\x1f]{%d,}" % LONG_RUN)  # white space as the split pattern has it
 
 _encoders: dict[int, tiktoken.Encoding] = {}
 
@@ -44,6 +48,21 @@ def encoder(ranks: bytes) -> tiktoken.Encoding:
     return _encoders[key]
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Ids of a text, end-of-text marks read as such, however long its runs of blanks are.
+
+    The split pattern makes one piece of a run of blanks but for its last one,
+    which goes with the next word; a run that ends the text is one piece.
+    """
+    ids, at = [], 0
+    for run in _LONG_BLANKS.finditer(text) if len(text) >= LONG_RUN else ():
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode(text[at:run.start()], allowed_special="all")
+        ids += encoding._encode_single_piece(text[run.start():end])
+        at = end
+    return ids + encoding.encode(text[at:], allowed_special="all")
+
+
 class OpenWindows:
     """At most ``limit`` open windows of ``size`` tokens, with best-fit placement."""
 
@@ -92,7 +111,7 @@ def _crc(ids: np.ndarray) -> int:
 
 def _first_pass(ranks, end_id: int, size: int, limit: int, min_cut: int, with_ids: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(ranks.value).encode
+        encoding = encoder(ranks.value)
         windows, part = OpenWindows(size, limit), TaskContext.get().partitionId()
         waiting: list[tuple] = []  # pieces of windows that are still open
 
@@ -107,7 +126,7 @@ def _first_pass(ranks, end_id: int, size: int, limit: int, min_cut: int, with_id
         for batch in (whole[at:at + SLICE] for whole in batches for at in range(0, len(whole), SLICE)):
             rows = waiting
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array(encode(text or "", allowed_special="all") + [end_id], np.int32)
+                ids = np.array(token_ids(encoding, text or "") + [end_id], np.int32)
                 rows += [(doc, start, length, len(ids), window, offset, ids[start:start + length])
                          for start, length, window, offset in windows.lay(len(ids), min_cut)]
             still = {window for _, window in windows.free}

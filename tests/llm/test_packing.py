@@ -54,3 +54,10 @@ def test_few_open_windows_and_empty_table(make_docs, prose, vocabulary):
     check(pack_documents(make_docs(texts), vocabulary, 1, 64, open_windows=2, min_cut=8, tasks_merged=1).collect(),
           expected_ids(texts), 64)
     assert pack_documents(make_docs({}), vocabulary, 1).count() == 0
+
+
+def test_very_long_runs(make_docs, vocabulary):
+    runs = [(" ", 2_000_000), ("\n", 2_000_000), ("x", 2_000_000), ("\u2003", 120_000)]
+    texts = {i: f"one{c * n}two" for i, (c, n) in enumerate(runs)}
+    texts |= {10: " " * 150_000, 11: "\t" * 150_000 + " <|endoftext|>" + " \n" * 100_000 + "end" + "\x1c" * 150_000 + "\r" * 100_000}
+    check(pack_documents(make_docs(texts).repartition(4), vocabulary, 1, 2048).collect(), expected_ids(texts), 2048)
