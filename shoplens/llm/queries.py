@@ -17,6 +17,7 @@ from shoplens.llm.sharding import hilbert_shards
 from shoplens.llm.simhash import near_duplicates
 from shoplens.llm.substring_dedup import remove_repeated_passages
 from shoplens.llm.suffix_dedup import remove_repeated_bytes
+from shoplens.llm.toxicity import toxicity_score, train_toxicity
 
 #: Score from which a document counts as good text.
 MIN_QUALITY = 0.7
@@ -101,3 +102,12 @@ def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
 def byte_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the 50-byte strings an earlier document holds."""
     return remove_repeated_bytes(read(spark, base_dir, "documents"), length=50).drop("kept")
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's probability of being toxic; a fifth of all labels, by a checksum of the id, is never learned from."""
+    docs, labels = read(spark, base_dir, "documents"), read(spark, base_dir, "labels")
+    kept_back = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = train_toxicity(docs, labels.where(~kept_back))
+    scored = docs.select("doc_id", kept_back.alias("held_out"), toxicity_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
