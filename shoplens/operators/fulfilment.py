@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.ranking import DEFAULT_BUCKET_WIDTH, number_rows, running_sum_before
 from shoplens.operators.stats import manager_load
-from shoplens.session import materialize
+from shoplens.session import stored
 from shoplens.sources.tables import Shop, distinct_requests
 
 ORDER_TYPES = ("shipping", "pickup")
@@ -58,20 +58,43 @@ def valid_order_requests(log: DataFrame) -> DataFrame:
     return number_rows(valid, "seq", out="k")
 
 
-def resolve_customers(shop: Shop, valid: DataFrame) -> DataFrame:
+def highest_id(table: DataFrame) -> Column:
+    """The highest id of a stored table, 0 when it is empty, as a scalar."""
+    return table.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top")).select("top").scalar()
+
+
+@dataclass(frozen=True)
+class Carried:
+    """What has to be known of all earlier orders to place the next ones.
+
+    ``loads`` is the number of orders per manager; ``top`` the highest id of
+    the orders, their lines and the customers.  Kept between runs, it spares
+    them reading the order history.
+    """
+
+    loads: DataFrame
+    top: dict[str, Column]
+
+    @staticmethod
+    def of(shop: Shop) -> Carried:
+        return Carried(manager_load(shop), {t: highest_id(getattr(shop, t)) for t in ("orders", "order_items", "customers")})
+
+
+def resolve_customers(shop: Shop, valid: DataFrame, top: Column | None = None) -> DataFrame:
     """Get-or-create on all four customer fields, compared exactly.
 
     One row per distinct set of values: the lowest stored id with those
     values, or a new id (above every stored id, in order of the first
     request carrying the values).  ``requests`` counts distinct seqs.
+    ``top`` is the highest stored id, where it is known already.
     """
     keys = (valid.select("seq", *[F.col("customer_info")[f].alias(f) for f in CUSTOMER_KEY])
             .groupBy(*CUSTOMER_KEY)
             .agg(F.count(F.lit(1)).alias("requests"), F.min("seq").alias("first_seq")))
-    stored = shop.customers.groupBy(*CUSTOMER_KEY).agg(F.min("id").alias("customer_id"))
-    resolved = keys.join(stored, list(CUSTOMER_KEY), "left")
+    known = shop.customers.groupBy(*CUSTOMER_KEY).agg(F.min("id").alias("customer_id"))
+    resolved = keys.join(known, list(CUSTOMER_KEY), "left")
     fresh = number_rows(resolved.where(F.col("customer_id").isNull()), "first_seq", out="n")
-    top = shop.customers.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top")).select("top").scalar()
+    top = highest_id(shop.customers) if top is None else top
     fresh = fresh.select(*CUSTOMER_KEY, (top + F.col("n")).alias("new_id"))
     return (resolved.join(fresh, list(CUSTOMER_KEY), "left")
             .select(*CUSTOMER_KEY, "customer_id", F.col("customer_id").isNull().alias("is_new"),
@@ -107,15 +130,17 @@ def _interval_table(loads: DataFrame) -> tuple[DataFrame, DataFrame]:
     return intervals, active
 
 
-def assign_managers(shop: Shop, valid: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def assign_managers(shop: Shop, valid: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH,
+                    loads: DataFrame | None = None) -> DataFrame:
     """``(seq, manager_id)``: each valid request, in ``k`` order, to the least-loaded manager.
 
     Load counts stored orders of any status plus requests assigned earlier;
     ties go to the lowest manager id.  The interval holding slot ``k`` is
     found with an equi-join on buckets of ``k`` (a range join without a
-    nested loop).
+    nested loop).  ``loads`` gives the managers' stored orders, where they are
+    known already.
     """
-    intervals, active = _interval_table(manager_load(shop))
+    intervals, active = _interval_table(manager_load(shop) if loads is None else loads)
     n = valid.agg(F.coalesce(F.max("k"), F.lit(0)).alias("n")).select("n").scalar()
     hi = F.least(F.coalesce(F.col("end"), n), n)
     spans = (intervals.where(F.col("start") < n)
@@ -165,7 +190,11 @@ def decrement_stock(shop: Shop, grants: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class PlacedOrders:
-    """Everything one run of order placement produces (all lazy DataFrames)."""
+    """Everything one run of order placement produces (all lazy DataFrames).
+
+    ``orders``, ``order_items`` and ``customers`` are the stored rows and the
+    new ones together.
+    """
 
     result: DataFrame
     orders: DataFrame
@@ -176,68 +205,63 @@ class PlacedOrders:
     new_orders: DataFrame
     new_order_items: DataFrame
     new_customers: DataFrame
-    units: DataFrame
+    loads: DataFrame
 
-    def snapshots(self) -> dict[str, DataFrame]:
-        return {"orders": self.orders, "order_items": self.order_items, "customers": self.customers,
-                "products": self.products, "order_rejects": self.rejects}
 
-
-def place_orders(shop: Shop, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> PlacedOrders:
+def place_orders(shop: Shop, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH,
+                 carried: Carried | None = None) -> PlacedOrders:
     """Turn an order-request log into orders, lines, customers and stock.
 
     ``result`` has one row per distinct seq: ``accepted``, ``reason``,
     ``customer_id``, ``manager_id``, ``lines`` (positive grants) and
     ``units``.  New orders are ``processing`` and dated ``received_at``;
-    lines copy the product's current price.  The checked requests and the
-    grants are materialised, since every table here is built from them.
+    lines copy the product's current price.  ``loads`` counts the managers'
+    orders afterwards.  With ``carried``, stored orders and lines are not read.
+
+    Checked requests, customers, orders and grants are stored, since several
+    tables are built from each.
     """
-    checked = materialize(checked_order_requests(log))
-    valid = materialize(number_rows(checked.where(F.col("reason").isNull()).drop("reason"), "seq", out="k",
-                                    bucket_width=bucket_width))
-    resolved = resolve_customers(shop, valid)
-    cust = (valid.select("seq", *[F.col("customer_info")[f].alias(f) for f in CUSTOMER_KEY])
-            .join(resolved.select(*CUSTOMER_KEY, "resolved_id"), list(CUSTOMER_KEY))
-            .select("seq", F.col("resolved_id").alias("customer_id")))
-    managers = assign_managers(shop, valid, bucket_width)
-    grants = materialize(allocate_stock(shop, valid, bucket_width))
+    carried = carried or Carried.of(shop)
+    checked = stored(checked_order_requests(log), "checked-requests")
+    accepted = F.col("reason").isNull()
+    valid = stored(number_rows(checked.where(accepted).drop("reason"), "seq", out="k", bucket_width=bucket_width), "valid-requests")
+    resolved = stored(resolve_customers(shop, valid, carried.top["customers"]), "resolved-customers")
+    info = [F.col("customer_info")[f].alias(f) for f in CUSTOMER_KEY]
+    placed = stored(valid.select("seq", "k", "received_at", "address", "type", *info)
+                    .join(resolved.select(*CUSTOMER_KEY, F.col("resolved_id").alias("customer_id")), list(CUSTOMER_KEY))
+                    .join(assign_managers(shop, valid, bucket_width, carried.loads), "seq").drop(*CUSTOMER_KEY), "placed-requests")
+    grants = stored(allocate_stock(shop, valid, bucket_width), "grants")
+
     per_request = grants.groupBy("seq").agg(
         F.count_if(F.col("granted") > 0).alias("lines"), F.sum("granted").alias("units"))
-    accepted = F.col("reason").isNull()
     result = (checked.select("seq", "reason")
-              .join(cust, "seq", "left").join(managers, "seq", "left").join(per_request, "seq", "left")
+              .join(placed.select("seq", "customer_id", "manager_id"), "seq", "left").join(per_request, "seq", "left")
               .select("seq", accepted.alias("accepted"), "reason", "customer_id", "manager_id",
                       F.when(accepted, F.coalesce("lines", F.lit(0))).cast("int").alias("lines"),
                       F.when(accepted, F.coalesce("units", F.lit(0))).cast("long").alias("units")))
-
-    top_order = shop.orders.agg(F.coalesce(F.max("id"), F.lit(0)).alias("t")).select("t").scalar()
-    new_orders = (valid.join(cust, "seq").join(managers, "seq")
-                  .select((top_order + F.col("k")).alias("id"), F.lit("processing").alias("status"),
-                          F.col("received_at").alias("creation_time"), "address", "type",
-                          "customer_id", "manager_id"))
+    order_id = carried.top["orders"] + F.col("k")
+    new_orders = placed.select(order_id.alias("id"), F.lit("processing").alias("status"), F.col("received_at").alias("creation_time"),
+                               "address", "type", "customer_id", "manager_id")
     positive = (grants.where(F.col("granted") > 0)
-                .join(valid.select("seq", "k"), "seq")
+                .join(placed.select("seq", "k"), "seq")
                 .join(shop.products.select(F.col("id").alias("product_id"), "price"), "product_id"))
-    top_line = shop.order_items.agg(F.coalesce(F.max("id"), F.lit(0)).alias("t")).select("t").scalar()
     new_lines = (number_rows(positive, "seq", out="n", tie_cols=("product_id",), bucket_width=bucket_width)
-                 .select((top_line + F.col("n")).alias("id"), (top_order + F.col("k")).alias("order_id"),
+                 .select((carried.top["order_items"] + F.col("n")).alias("id"), order_id.alias("order_id"),
                          "product_id", F.col("granted").alias("quantity"), "price"))
-    new_customers = (resolved.where("is_new")
-                     .select(F.col("resolved_id").alias("id"), *CUSTOMER_KEY))
-    stock = decrement_stock(shop, grants)
-    products = (shop.products.join(stock.select(F.col("id").alias("s_id"), "quantity_after"),
-                                   F.col("id") == F.col("s_id"), "left")
+    new_customers = resolved.where("is_new").select(F.col("resolved_id").alias("id"), *CUSTOMER_KEY)
+    left = decrement_stock(shop, grants).select(F.col("id").alias("s_id"), "quantity_after")
+    products = (shop.products.join(left, F.col("id") == F.col("s_id"), "left")
                 .withColumn("quantity", F.coalesce("quantity_after", "quantity"))
                 .select(*shop.products.columns))
-    rejects = (checked.where(~accepted)
-               .select("seq", "received_at", "reason"))
+    more = placed.groupBy("manager_id").agg(F.count(F.lit(1)).alias("more"))
+    loads = carried.loads.join(more, "manager_id", "left").select(
+        "manager_id", (F.col("order_count") + F.coalesce("more", F.lit(0))).alias("order_count"))
     return PlacedOrders(result=result,
                         orders=shop.orders.unionByName(new_orders),
                         order_items=shop.order_items.unionByName(new_lines),
                         customers=shop.customers.unionByName(new_customers),
-                        products=products, rejects=rejects, new_orders=new_orders,
-                        new_order_items=new_lines, new_customers=new_customers,
-                        units=grants.groupBy("product_id").agg(F.sum("granted").cast("long").alias("units")))
+                        products=products, rejects=checked.where(~accepted).select("seq", "received_at", "reason"),
+                        new_orders=new_orders, new_order_items=new_lines, new_customers=new_customers, loads=loads)
 
 
 # --- returns -------------------------------------------------------------------
@@ -250,7 +274,8 @@ class RecordedReturns:
     new_returns: DataFrame
 
 
-def record_returns(shop: Shop, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> RecordedReturns:
+def record_returns(shop: Shop, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH,
+                   top: Column | None = None) -> RecordedReturns:
     """Check return requests in seq order and append the accepted ones.
 
     Reasons, first failing: ``forbidden`` (unknown actor, or neither admin
@@ -258,26 +283,27 @@ def record_returns(shop: Shop, log: DataFrame, bucket_width: int = DEFAULT_BUCKE
     product in the order; several lines mean the lowest id),
     ``bad_quantity`` (below 1 or above the line's), ``already_returned``
     (a stored return or an earlier accepted request for the line).
-    Returned units are never put back in stock.
+    Returned units are never put back in stock.  ``top`` is the highest
+    stored return id, where it is known already.
     """
-    reqs = materialize(distinct_requests(log).withColumnRenamed("reason", "reason_text"))
+    reqs = stored(distinct_requests(log).withColumnRenamed("reason", "reason_text"), "return-requests")
     actors = shop.managers.select(F.col("id").alias("actor_id"), "permissions")
     orders = shop.orders.select(F.col("id").alias("order_id"), F.lit(True).alias("order_known"))
     lines = (shop.order_items.join(reqs.select("order_id").distinct(), "order_id", "left_semi")
              .groupBy("order_id", "product_id")
              .agg(F.min("id").alias("order_item_id"), F.min_by("quantity", "id").alias("line_quantity")))
-    stored = (shop.returns.select(F.col("order_item_id").alias("r_line")).distinct()
-              .withColumn("stored_return", F.lit(True)))
+    returned = (shop.returns.select(F.col("order_item_id").alias("r_line")).distinct()
+                .withColumn("stored_return", F.lit(True)))
     joined = (reqs.join(actors, "actor_id", "left").join(orders, "order_id", "left")
               .join(lines, ["order_id", "product_id"], "left")
-              .join(stored, F.col("order_item_id") == F.col("r_line"), "left"))
+              .join(returned, F.col("order_item_id") == F.col("r_line"), "left"))
     allowed = F.coalesce((F.col("permissions").bitwiseAND(ADMIN | MANAGE_ORDERS)) != 0, F.lit(False))
     pre = (F.when(~allowed, "forbidden")
            .when(F.col("order_known").isNull(), "unknown_order")
            .when(F.col("order_item_id").isNull(), "unknown_item")
            .when((F.col("quantity") < 1) | (F.col("quantity") > F.col("line_quantity")), "bad_quantity")
            .when(F.col("stored_return").isNotNull(), "already_returned"))
-    checked = joined.withColumn("pre", pre)
+    checked = stored(joined.withColumn("pre", pre), "checked-returns")
     first = (checked.where(F.col("pre").isNull()).groupBy(F.col("order_item_id").alias("w_line"))
              .agg(F.min("seq").alias("winner")))
     decided = (checked.join(first, F.col("order_item_id") == F.col("w_line"), "left")
@@ -287,7 +313,7 @@ def record_returns(shop: Shop, log: DataFrame, bucket_width: int = DEFAULT_BUCKE
     result = decided.select("seq", accepted.alias("accepted"), "reason",
                             F.when(accepted, F.col("order_item_id")).alias("order_item_id"),
                             F.when(accepted, F.col("quantity")).cast("int").alias("quantity"))
-    top = shop.returns.agg(F.coalesce(F.max("id"), F.lit(0)).alias("t")).select("t").scalar()
+    top = highest_id(shop.returns) if top is None else top
     new = (number_rows(decided.where(accepted), "seq", out="n", bucket_width=bucket_width)
            .select((top + F.col("n")).alias("id"), F.lit("processing").alias("status"),
                    F.col("received_at").alias("creation_time"), "quantity",

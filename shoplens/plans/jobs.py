@@ -1,21 +1,24 @@
-"""Batch jobs that write new snapshots, rejects and report tables.
+"""Batch jobs that write new rows, snapshots, rejects and report tables.
 
-A job never writes over its input.  Each run writes to a fresh folder; a
-stopped run leaves a folder without its ``_SUCCESS`` markers, and rerunning
-recomputes the same rows from the same inputs, so every request is applied
-exactly once in the snapshot a reader picks up.
+A job never writes over its input.  Each run writes to a fresh folder.  Jobs
+that only add rows write those alone, under ``added``; ``after_runs`` shows
+the stored rows and the additions of finished runs as one shop.  A stopped run
+is left out and its log run again; a finished run is named to the next one,
+which skips the requests that it has dealt with.  So each takes effect once.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators import changes, fulfilment, pricing, reports, stats
 from shoplens.session import materialize
-from shoplens.sources.tables import TABLE_FILES, Shop
+from shoplens.sources.tables import TABLE_FILES, TABLE_SCHEMAS, Shop, struct_type
+from shoplens.streaming.common import read_written
 
 
 def write_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
@@ -34,26 +37,49 @@ def written(tables: dict[str, DataFrame], out_dir: str, result: str) -> DataFram
     return tables[result].sparkSession.read.parquet(paths[result])
 
 
-def run_place_orders(shop: Shop, log: DataFrame, out_dir: str) -> DataFrame:
-    """Place the logged orders and write orders, lines, customers, products and rejects.
+def write_added(rows: dict[str, DataFrame], out_dir: str) -> None:
+    """Write rows that are new in stored tables."""
+    write_tables(rows, os.path.join(out_dir, "added"))
 
-    The per-request result is written first and read back.
-    """
+
+def after_runs(shop: Shop, runs: Iterable[str]) -> Shop:
+    """The shop with the rows that finished runs added, and with the products as the last of them left these."""
     spark = shop.orders.sparkSession
-    placed = fulfilment.place_orders(shop, log)
-    result_path = os.path.join(out_dir, "order_results")
-    placed.result.write.mode("errorifexists").parquet(result_path)
-    write_tables(placed.snapshots(), out_dir)
-    return spark.read.parquet(result_path)
+    for run in runs:
+        for name, columns in TABLE_SCHEMAS.items():
+            added = read_written(spark, os.path.join(run, "added", TABLE_FILES[name]), struct_type(columns))
+            if added is not None:
+                shop = shop.with_tables(**{name: getattr(shop, name).unionByName(added)})
+        products = read_written(spark, os.path.join(run, TABLE_FILES["products"]), struct_type(TABLE_SCHEMAS["products"]))
+        shop = shop if products is None else shop.with_tables(products=products)
+    return shop
+
+
+def _not_done(log: DataFrame, runs: Iterable[str], results: str) -> DataFrame:
+    """Requests of a log that no finished run has dealt with."""
+    for run in runs:
+        done = read_written(log.sparkSession, os.path.join(run, results), "seq long")
+        log = log if done is None else log.join(done, "seq", "left_anti")
+    return log
+
+
+def run_place_orders(shop: Shop, log: DataFrame, out_dir: str, earlier: Iterable[str] = ()) -> DataFrame:
+    """Place the logged orders; write new orders, lines and customers, the products' stock and the rejects.
+
+    ``earlier`` names finished runs on the same stored tables: their rows
+    count, and their requests are skipped.  Returns the result per request,
+    which is written last and so marks a finished run.
+    """
+    placed = fulfilment.place_orders(after_runs(shop, earlier), _not_done(log, earlier, "order_results"))
+    write_added({"orders": placed.new_orders, "order_items": placed.new_order_items, "customers": placed.new_customers}, out_dir)
+    return written({"products": placed.products, "order_rejects": placed.rejects, "order_results": placed.result}, out_dir, "order_results")
 
 
-def run_record_returns(shop: Shop, log: DataFrame, out_dir: str) -> DataFrame:
-    spark = shop.orders.sparkSession
-    done = fulfilment.record_returns(shop, log)
-    result_path = os.path.join(out_dir, "return_results")
-    done.result.write.mode("errorifexists").parquet(result_path)
-    write_tables({"returns": done.returns, "return_rejects": done.rejects}, out_dir)
-    return spark.read.parquet(result_path)
+def run_record_returns(shop: Shop, log: DataFrame, out_dir: str, earlier: Iterable[str] = ()) -> DataFrame:
+    """Record the logged returns; write new returns, rejects and the result per request, as ``run_place_orders`` does."""
+    done = fulfilment.record_returns(after_runs(shop, earlier), _not_done(log, earlier, "return_results"))
+    write_added({"returns": done.new_returns}, out_dir)
+    return written({"return_rejects": done.rejects, "return_results": done.result}, out_dir, "return_results")
 
 
 STATISTICS = ("customer_stats", "category_stats", "sales_by_month", "sales_by_day", "top_customers",

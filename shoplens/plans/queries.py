@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import adhoc, baskets, changes, documents, fulfilment, pricing, reports, search, stats
 from shoplens.plans import jobs, replay
-from shoplens.session import materialize, new_run_dir
+from shoplens.session import materialize, new_run_dir, stored
 from shoplens.sources import quality
 from shoplens.streaming import daily_sales
 from shoplens.streaming import fulfilment as streams
@@ -248,7 +248,10 @@ def customer_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_report_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.customer_report_rows(read_shop(spark, base_dir), AS_OF, AS_OF)
+    """Statement rows of every customer, written as CSV as well."""
+    rows = stored(reports.customer_report_rows(read_shop(spark, base_dir), AS_OF, AS_OF), "customer-statements")
+    reports.write_rows_csv(rows, new_run_dir(spark, "customer_report_rows"))
+    return rows
 
 
 # --- pricing ------------------------------------------------------------------
@@ -302,11 +305,10 @@ def customer_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
     named = distinct_requests(_orders_log(spark, base_dir)).dropna(
         subset=[f"customer_info.{f}" for f in fulfilment.CUSTOMER_KEY])
     resolved = materialize(fulfilment.resolve_customers(shop, named))
-    new = resolved.where("is_new").select(F.col("resolved_id").alias("id"), *fulfilment.CUSTOMER_KEY)
-    return jobs.written({
-        "customers": shop.customers.unionByName(new),
-        "resolved_customers": resolved.select(*fulfilment.CUSTOMER_KEY, "customer_id", "is_new", "requests"),
-    }, new_run_dir(spark, "resolve_customers"), "resolved_customers")
+    out = new_run_dir(spark, "resolve_customers")
+    jobs.write_added({"customers": resolved.where("is_new").select(F.col("resolved_id").alias("id"), *fulfilment.CUSTOMER_KEY)}, out)
+    return jobs.written({"resolved_customers": resolved.select(*fulfilment.CUSTOMER_KEY, "customer_id", "is_new", "requests")},
+                        out, "resolved_customers")
 
 
 def manager_assignment(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -28,14 +28,25 @@ def write_delta(df: DataFrame, root: str, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(root, table, f"batch_id={batch_id}"))
 
 
-def read_if_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """The rows under ``path``, or none where the folder does not exist yet; other read errors are raised."""
+def read_delta(spark: SparkSession, root: str, table: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """The rows that one batch wrote."""
+    return spark.read.schema(schema).parquet(os.path.join(root, table, f"batch_id={batch_id}"))
+
+
+def read_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """The rows under ``path``, or None where the folder does not exist yet; other read errors are raised."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return None
+
+
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """As ``read_written``, but an empty table where the folder does not exist yet."""
+    rows = read_written(spark, path, schema)
+    return spark.createDataFrame([], schema) if rows is None else rows
 
 
 def read_deltas(spark: SparkSession, root: str, table: str, schema: T.StructType,
