@@ -2,47 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.groups import linked_groups
 from shoplens.operators.stats import order_totals
 from shoplens.session import stored
 from shoplens.sources.tables import Shop
 
 
-def _contacts(customers: DataFrame) -> DataFrame:
-    """``(id, contact)``: each account's email, without case and surrounding blanks, and its phone number."""
-    email = F.lower(F.regexp_replace("email", r"(?U)^\s+|\s+$", ""))
-    known: Column = F.array(F.when(email != "", F.concat(F.lit("email "), email)),
-                            F.when(F.col("phone_number") > 0, F.concat(F.lit("phone "), F.col("phone_number").cast("string"))))
-    return customers.select("id", F.explode(F.array_compact(known)).alias("contact"))
-
-
 def account_groups(customers: DataFrame) -> DataFrame:
-    """``(id, group_id)``: the lowest id that can be reached from each account over shared contacts.
+    """``(id, group_id)``: the lowest id that each account can be linked to.
 
-    Every group starts as one account.  In each round a group joins the lowest
-    group with which it shares a contact, and groups that joined one another in
-    a row are closed up, so chains of accounts shrink many links at a time.
-    Contacts are reduced to their lowest group before anything is joined to
-    them: a mailbox shared by very many accounts is one row.
+    Accounts are linked by an equal email, without case and surrounding
+    blanks, or by an equal phone number above 0.
     """
-    contacts = stored(_contacts(customers), "contacts")
-    groups = customers.select("id", F.col("id").alias("group_id"))
-    while True:
-        held = contacts.join(groups, "id")
-        lowest = held.groupBy("contact").agg(F.min("group_id").alias("low"))
-        joins = stored(held.join(lowest, "contact").groupBy("group_id").agg(F.min("low").alias("low")).where("low < group_id"), "joined-groups")
-        if joins.isEmpty():
-            return groups
-        onward = joins.select(F.col("group_id").alias("low"), F.col("low").alias("lower"))
-        joins = joins.join(onward, "low", "left").select("group_id", F.coalesce("lower", "low").alias("low"))
-        groups = stored(groups.join(joins, "group_id", "left").select("id", F.coalesce("low", "group_id").alias("group_id")), "account-groups")
+    email = F.lower(F.regexp_replace("email", r"(?U)^\s+|\s+$", ""))
+    contacts = F.array(F.when(email != "", F.concat(F.lit("email "), email)),
+                       F.when(F.col("phone_number") > 0, F.concat(F.lit("phone "), F.col("phone_number").cast("string"))))
+    groups = linked_groups(customers.select("id", F.explode(F.array_compact(contacts)).alias("key")))
+    return customers.select("id").join(groups, "id", "left").select("id", F.coalesce("group_id", "id").alias("group_id"))
 
 
 def link_customer_accounts(shop: Shop) -> DataFrame:
     """Per stored customer: its group, and the accounts, orders and money of the whole group."""
-    groups = account_groups(shop.customers)
+    groups = stored(account_groups(shop.customers), "account-groups")
     totals = order_totals(shop).select(F.col("order_id").alias("id"), "total")
     spent = (shop.orders.select("id", "customer_id").join(totals, "id").groupBy(F.col("customer_id").alias("id"))
              .agg(F.count("*").alias("orders"), F.sum("total").alias("money")))

@@ -9,14 +9,16 @@ take the parameters explicitly.
 from __future__ import annotations
 
 import os
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import adhoc, baskets, changes, documents, fulfilment, pricing, reports, search, stats
-from shoplens.plans import jobs, replay
+from shoplens.operators import (accounts, adhoc, baskets, changes, cohorts, documents, forecast, fulfilment, pricing, reports,
+                                search, stats)
+from shoplens.plans import jobs, replay, updates
 from shoplens.session import materialize, new_run_dir, stored
-from shoplens.sources import quality
+from shoplens.sources import history, quality
 from shoplens.streaming import daily_sales
 from shoplens.streaming import fulfilment as streams
 from shoplens.operators.search import FilterItem, SortItem
@@ -293,6 +295,21 @@ def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
     return baskets.bought_together(read_shop(spark, base_dir))
 
 
+def demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The next four weeks, and the twelve periods of four weeks before them to judge the forecasts by."""
+    return forecast.forecast_demand(read_shop(spark, base_dir), date(2026, 1, 22), periods=13)
+
+
+# --- customers over time --------------------------------------------------------
+
+def customer_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cohorts.customer_cohorts(read_shop(spark, base_dir))
+
+
+def linked_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return accounts.link_customer_accounts(read_shop(spark, base_dir))
+
+
 # --- order placement and returns ---------------------------------------------
 
 def _orders_log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -375,6 +392,11 @@ def product_changes(spark: SparkSession, base_dir: str) -> DataFrame:
         "returns": after.returns, "rejects": done.rejects}, new_run_dir(spark, "apply_product_changes"), "products")
 
 
+def product_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = read_shop(spark, base_dir)
+    return changes.product_versions(shop, _parsed_changes(shop, spark, base_dir))
+
+
 def category_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     shop = read_shop(spark, base_dir)
     done, products = changes.apply_category_changes(shop, None, _parsed_changes(shop, spark, base_dir))
@@ -423,6 +445,23 @@ def new_managers(spark: SparkSession, base_dir: str) -> DataFrame:
                         new_run_dir(spark, "insert_managers"), "new_managers")
 
 
+def order_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, lines and returns stored by month; the tables are registered under the name of the run's folder."""
+    out = new_run_dir(spark, "store_order_history")
+    return history.store_history(read_shop(spark, base_dir), out, f"history_{os.path.basename(out)}", buckets=4)
+
+
+def statistics_update(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statistics as they stood before the order and return logs, and what these change in them."""
+    shop, out = read_shop(spark, base_dir), new_run_dir(spark, "update_statistics")
+    runs = [os.path.join(out, name) for name in ("orders", "returns")]
+    jobs.run_place_orders(shop, _orders_log(spark, base_dir), runs[0])
+    jobs.run_record_returns(shop, read_log(spark, base_dir, "return_requests"), runs[1])
+    before, after = os.path.join(out, "before"), os.path.join(out, "after")
+    updates.write_statistics(shop, before)
+    return updates.update_statistics(shop, jobs.after_runs(shop, runs), [before], after)
+
+
 def statistics_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     shop = read_shop(spark, base_dir)
     out = new_run_dir(spark, "refresh_statistics")

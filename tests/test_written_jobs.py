@@ -88,6 +88,20 @@ def test_names_stay_unique_along_a_chain_of_renames(spark):
     assert {r["id"]: r["name"] for r in done.table.collect()} == names
 
 
+def test_a_long_chain_of_renames(spark):
+    shop = read_shop(spark, table_dir("sf0.001"))
+    rows = [(i, f"name {i}", "cm") for i in range(1, 301)]
+    shop = shop.with_tables(characteristics=spark.createDataFrame(rows, shop.characteristics.schema))
+    # Made-up requests: each takes the name that the one before has just given up; the first name is free, then taken.
+    chain = [("PATCH", f"/api/v0/characteristics/{i}", f'{{"name": "name {i - 1}"}}') for i in range(1, 301)]
+    done, _ = changes.apply_characteristic_changes(shop, change_log(spark, chain, admin(shop)))
+    assert {r["id"]: r["name"] for r in done.table.collect()} == {i: f"name {i - 1}" for i in range(1, 301)}
+    blocked = [("POST", "/api/v0/characteristics", '{"name": "name 0", "measurement_unit": "m"}'), *chain]
+    done, _ = changes.apply_characteristic_changes(shop, change_log(spark, blocked, admin(shop)))
+    assert {r["id"]: r["name"] for r in done.table.where("id <= 300").collect()} == {i: n for i, n, _ in rows}
+    assert done.rejects.count() == 300
+
+
 def test_customers_are_resolved_whatever_else_is_wrong_with_a_request(spark, sf_dir, duck):
     got = {tuple(r) for r in queries.customer_resolution(spark, sf_dir).collect()}
     expected = duck.execute("""
