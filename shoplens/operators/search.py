@@ -314,6 +314,10 @@ SELECT id, status, creation_time, (SELECT COUNT(*) FROM shop_orders) AS total
 FROM shop_orders ORDER BY id LIMIT 50 OFFSET 150
 """
 
+LAST_ORDERS_PAGE_SQL = """
+SELECT id, status, creation_time FROM shop_orders ORDER BY id LIMIT 50 OFFSET ((SELECT count(*) FROM shop_orders) // 50 - 1) * 50
+"""
+
 PRODUCTS_IN_CATEGORY_5_SQL = "SELECT id FROM shop_products WHERE category_id = 5"
 PRODUCTS_NOT_IN_CATEGORY_5_SQL = "SELECT id FROM shop_products WHERE category_id IS DISTINCT FROM 5"
 PRODUCTS_PRICED_FROM_100_SQL = "SELECT id FROM shop_products WHERE price >= 100"

@@ -18,7 +18,7 @@ from shoplens.operators import (accounts, adhoc, baskets, changes, cohorts, docu
                                 search, stats)
 from shoplens.plans import jobs, replay, updates
 from shoplens.session import materialize, new_run_dir, stored
-from shoplens.sources import history, quality
+from shoplens.sources import history, lookup, quality
 from shoplens.streaming import daily_sales
 from shoplens.streaming import fulfilment as streams
 from shoplens.operators.search import FilterItem, SortItem
@@ -182,6 +182,20 @@ def orders_page(spark: SparkSession, base_dir: str) -> DataFrame:
         "total", res.count.select("count").scalar())
 
 
+def last_orders_page(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The last full page of orders by id, from a copy with a page directory."""
+    orders, out = read_shop(spark, base_dir).orders, new_run_dir(spark, "deep_page")
+    lookup.write_lookup(orders, out, filtered=("customer_id",))
+    return lookup.read_page(spark, out, orders.count() // 50 - 1, 50).select("id", "status", "creation_time")
+
+
+def customers_by_name_fragment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers whose last name contains a fragment, found through a fragment table."""
+    customers, out = read_shop(spark, base_dir).customers, new_run_dir(spark, "fragment_search")
+    lookup.write_fragments(customers, "last_name", out)
+    return lookup.ids_containing(customers, "last_name", out, "VAN")
+
+
 def order_document_search(spark: SparkSession, base_dir: str) -> DataFrame:
     shop = read_shop(spark, base_dir)
     sort = [SortItem("creation_time", "desc")]
