@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import reports, stats
 from shoplens.plans.jobs import write_tables
-from shoplens.session import stored
+from shoplens.session import plain_unions, stored
 from shoplens.sources.tables import Shop
 
 #: Each statistic and its key.
@@ -77,6 +77,11 @@ def _orders_only(shop: Shop, orders: DataFrame) -> Shop:
     return shop.with_tables(**kept)
 
 
+def _kept(shop: Shop) -> Shop:
+    """The shop with its orders, lines and returns stored, since every statistic reads them."""
+    return shop.with_tables(**{t: stored(getattr(shop, t), t) for t in ("orders", "order_items", "returns")})
+
+
 def _moved(before: DataFrame, old: DataFrame, new: DataFrame, key: str, sums: tuple[str, ...]) -> DataFrame:
     """``before`` with the sums of ``old`` taken out and those of ``new`` put in; null stays null where nothing counts."""
     def part(table: DataFrame, prefix: str) -> DataFrame:
@@ -93,19 +98,12 @@ def _moved(before: DataFrame, old: DataFrame, new: DataFrame, key: str, sums: tu
     return both.select(*[F.col(key) if c == key else moved(c) if c in sums else F.col(f"new_{c}").alias(c) for c in before.columns])
 
 
-def update_statistics(before: Shop, after: Shop, folders: list[str], out_dir: str) -> DataFrame:
-    """Write to ``out_dir`` the rows of all statistics that differ between two states of the shop.
-
-    ``after`` is ``before`` with new customers, orders, lines, returns and
-    stock.  ``folders`` hold the statistics of ``before``.  Returns ``name``,
-    ``rows`` of the updated table and ``rows_changed``.
-    """
-    spark = before.orders.sparkSession
+def _write_changes(before: Shop, after: Shop, folders: list[str], out_dir: str) -> None:
     new_orders = after.orders.select(F.col("id").alias("order_id")).join(
         before.orders.select(F.col("id").alias("order_id")), "order_id", "left_anti")
     new_returns = after.returns.join(before.returns.select("id"), "id", "left_anti")
     touched = stored(new_orders.unionByName(new_returns.select("order_id")).distinct(), "touched-orders")
-    old_part, new_part = _orders_only(before, touched), _orders_only(after, touched)
+    old_part, new_part = _kept(_orders_only(before, touched)), _kept(_orders_only(after, touched))
 
     # Distinct values do not add up: customers of touched orders, and new ones, are counted anew.
     ids = stored(new_part.orders.select("customer_id").unionByName(
@@ -117,14 +115,24 @@ def update_statistics(before: Shop, after: Shop, folders: list[str], out_dir: st
     returned = after.returns.join(buyers.order_items.select(F.col("id").alias("order_item_id")), "order_item_id", "left_semi")
     buyers = buyers.with_tables(returns=returned, customers=after.customers.join(ids.withColumnRenamed("customer_id", "id"), "id", "left_semi"))
 
-    counts = None
+    buyers = _kept(buyers)
     for name, (build, key) in STATISTICS.items():
-        stood = current_statistics(spark, name, folders)
-        if name == "customer_stats":
-            now = build(buyers)
-        else:
-            now = _moved(stood, build(old_part), build(new_part), key, SUMS[name])
+        stood = current_statistics(before.orders.sparkSession, name, folders)
+        now = build(buyers) if name == "customer_stats" else _moved(stood, build(old_part), build(new_part), key, SUMS[name])
         changed_rows(stood, now, key).write.mode("errorifexists").parquet(os.path.join(out_dir, name))
+
+
+def update_statistics(before: Shop, after: Shop, folders: list[str], out_dir: str) -> DataFrame:
+    """Write to ``out_dir`` the rows of all statistics that differ between two states of the shop.
+
+    ``after`` is ``before`` with new customers, orders, lines, returns and
+    stock.  ``folders`` hold the statistics of ``before``.  Returns ``name``,
+    ``rows`` of the updated table and ``rows_changed``.
+    """
+    with plain_unions(before.orders.sparkSession):
+        _write_changes(before, after, folders, out_dir)
+    spark, counts = before.orders.sparkSession, None
+    for name in STATISTICS:
         one = (current_statistics(spark, name, [*folders, out_dir]).agg(F.count("*").alias("rows"))
                .join(spark.read.parquet(os.path.join(out_dir, name)).agg(F.count("*").alias("rows_changed")))
                .select(F.lit(name).alias("name"), "rows", "rows_changed"))

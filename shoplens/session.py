@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # See plain_unions.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 OUTPUT_DIR_KEY = "shoplens.output.dir"
@@ -33,6 +37,25 @@ def build_session(master: str | None = None, app_name: str = "shoplens",
     return builder.getOrCreate()
 
 
+@contextmanager
+def plain_unions(spark: SparkSession) -> Iterator[None]:
+    """Run jobs whose unions do not claim the partitioning that their inputs share.
+
+    Spark puts equal partitions of such inputs side by side.  Adaptive
+    execution may have merged those of one input and not of the other by then,
+    and the job fails with "Can't zip RDDs with unequal numbers of partitions".
+    Sessions from ``build_session`` are safe; jobs that join and unite the same
+    tables many times use this in any other.
+    """
+    key = "spark.sql.unionOutputPartitioning"
+    before = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
