@@ -13,13 +13,16 @@ of the corpus by the Benjamini-Hochberg rule, separately by length, so that
 few random tokens are passed over however many tokens there are.  A token must
 also be long enough for its encoding that a word of its length would fail.
 
-All of this is Spark SQL expressions; texts are never shuffled.
+All of this is Spark SQL expressions; texts are never shuffled.  Each text is
+scanned in short pieces that end where no secret can go on, so that the work
+grows with its length, not with the square of its matches.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +33,9 @@ MIN_ASSIGNED = 6
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX_RUN = r"[0-9a-f]{24,}"
 TOKEN = r"[A-Za-z0-9+/_-]{24,}"
+#: A piece of text ends behind a character that no form above holds, or behind a space that no colon, equals sign or
+#: other space adjoins: assignments have spaces nowhere else.  Only text without such places makes longer pieces.
+PIECE = r"""(?s).{4096,}?(?:(?<=[^A-Za-z0-9+/_.=\-"':\x20])|(?<=[^\x20:=]\x20)(?=[^\x20:=])|\z)|.+"""
 #: Order of kinds at one start.
 KINDS = ("assign", "access", "hex", "random")
 
@@ -48,6 +54,16 @@ ALWAYS_FAILS = 2 * STEPS
 SPAN = "array<struct<start:int,end:int,value:string>>"
 
 
+def _pieces(text: Column) -> Column:
+    """A text as pieces, each with its place ``at``; null and empty texts have none."""
+    def add(state: Column, piece: Column) -> Column:
+        return F.struct((state["at"] + F.length(piece)).alias("at"), F.concat(state["pieces"], F.array(F.struct(
+            state["at"].alias("at"), piece.alias("text")))).alias("pieces"))
+
+    zero = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<at:int,text:string>>").alias("pieces"))
+    return F.aggregate(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0)), zero, add, lambda s: s["pieces"])
+
+
 def _found(text: Column, pattern: str, group: int = 0) -> Column:
     """Spans of a pattern's leftmost, non-overlapping matches; value is the group's text."""
     between = F.split(text, pattern, -1)
@@ -131,7 +147,7 @@ def failing_steps(docs: DataFrame, rate: float) -> dict[int, int]:
 
     The corpus comes down to a count per class and step, some thousands at most.
     """
-    counts = (docs.select(F.explode(_tested(F.coalesce("text", F.lit("")))).alias("t"))
+    counts = (docs.select(F.explode(F.flatten(F.transform(_pieces(F.col("text")), lambda p: _tested(p["text"])))).alias("t"))
               .groupBy("t.size", "t.step").count().collect())
     classes = defaultdict(dict)
     for size, step, count in counts:
@@ -147,23 +163,31 @@ def failing_steps(docs: DataFrame, rate: float) -> dict[int, int]:
     return limits
 
 
-def _with_spans(docs: DataFrame, rate: float, name: str) -> DataFrame:
-    text = F.coalesce("text", F.lit(""))
+def _scanned(docs: DataFrame, rate: float) -> Column:
+    """The pieces of ``text``, each with its secrets (start, rank, end) in order, counted from the piece's start."""
     limits = failing_steps(docs, rate)
 
     def kind(spans: Column, of: str) -> Column:
         return F.transform(spans, lambda x: F.struct(
             x["start"].alias("start"), F.lit(KINDS.index(of)).alias("rank"), x["end"].alias("end")))
 
-    assigned = F.filter(_found(text, ASSIGNMENT, 2), lambda x: F.length(x["value"]) >= MIN_ASSIGNED)
-    found = docs.withColumn(name, F.concat(
-        kind(assigned, "assign"), kind(_found(text, ACCESS_KEY), "access"), kind(_found(text, HEX_RUN), "hex")))
-    if limits:
+    def known(text: Column) -> Column:
+        assigned = F.filter(_found(text, ASSIGNMENT, 2), lambda x: F.length(x["value"]) >= MIN_ASSIGNED)
+        return F.concat(kind(assigned, "assign"), kind(_found(text, ACCESS_KEY), "access"), kind(_found(text, HEX_RUN), "hex"))
+
+    def with_random(piece: Column) -> Column:
         limit = F.create_map(*[F.lit(v) for pair in limits.items() for v in pair])
-        random = F.filter(_tested(text), lambda x: (x["step"] < limit[x["size"]]) & ~F.exists(
-            name, lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"])))
-        found = found.withColumn(name, F.concat(name, kind(random, "random")))
-    return found.withColumn(name, F.array_sort(name))
+        random = F.filter(_tested(piece["text"]), lambda x: (x["step"] < limit[x["size"]]) & ~F.exists(
+            piece["spans"], lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"])))
+        return F.concat(piece["spans"], kind(random, "random"))
+
+    def pieces_with(pieces: Column, spans: Callable[[Column], Column]) -> Column:
+        return F.transform(pieces, lambda p: F.struct(p["at"].alias("at"), p["text"].alias("text"), spans(p).alias("spans")))
+
+    found = pieces_with(_pieces(F.col("text")), lambda p: known(p["text"]))
+    if limits:
+        found = pieces_with(found, with_random)
+    return pieces_with(found, lambda p: F.array_sort(p["spans"]))
 
 
 def find_secrets(docs: DataFrame, rate: float = 0.05) -> DataFrame:
@@ -177,8 +201,9 @@ def find_secrets(docs: DataFrame, rate: float = 0.05) -> DataFrame:
     among those that the randomness tests may wrongly rule out.
     """
     names = F.array(*map(F.lit, KINDS))
-    return _with_spans(docs, rate, "secrets").withColumn("secrets", F.transform("secrets", lambda x: F.struct(
-        x["start"].alias("start"), x["end"].alias("end"), names[x["rank"]].alias("kind"))))
+    return docs.withColumn("secrets", F.flatten(F.transform(_scanned(docs, rate), lambda p: F.transform(
+        p["spans"], lambda x: F.struct((p["at"] + x["start"]).alias("start"), (p["at"] + x["end"]).alias("end"),
+                                       names[x["rank"]].alias("kind"))))))
 
 
 def mask_secrets(docs: DataFrame, mask: str = "[secret]", rate: float = 0.05) -> DataFrame:
@@ -186,15 +211,15 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]", rate: float = 0.05) ->
 
     All columns are kept; a text without secrets, null included, stays as it is.
     """
-    spans = "_secret_spans"
-
-    def cut(state: Column, span: Column) -> Column:
-        gap = F.substring("text", state["at"] + 1, span["start"] - state["at"])
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(span["start"] >= state["at"], F.concat(state["out"], gap, F.lit(mask))).otherwise(state["out"]).alias("out"))
-
-    zero = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate(spans, zero, cut, lambda s: F.concat(s["out"], F.substring("text", s["at"] + 1, F.length("text"))))
-    return (_with_spans(docs, rate, spans)
-            .withColumn("text", F.when(F.size(spans) > 0, masked).otherwise(F.col("text"))).drop(spans))
+    def masked(piece: Column) -> Column:
+        def cut(state: Column, span: Column) -> Column:
+            gap = F.substring(piece["text"], state["at"] + 1, span["start"] - state["at"])
+            return F.struct(
+                F.greatest(state["at"], span["end"]).alias("at"),
+                F.when(span["start"] >= state["at"], F.concat(state["out"], gap, F.lit(mask))).otherwise(state["out"]).alias("out"))
+
+        zero = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+        return F.aggregate(piece["spans"], zero, cut, lambda s: F.concat(
+            s["out"], F.substring(piece["text"], s["at"] + 1, F.length(piece["text"]))))
+
+    return docs.withColumn("text", F.when(F.col("text").isNotNull(), F.array_join(F.transform(_scanned(docs, rate), masked), "")))
