@@ -12,10 +12,14 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.ranking import positions_by_sort
+from shoplens.session import stored
+
+#: Rows that one task sorts at most, about.
+TASK_ROWS = 2_000_000
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -45,14 +49,27 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return out
 
 
-def _number(column: str, kind: str) -> Column:
-    """A column as a number in the same order; a string by its first seven bytes; null comes first."""
-    if kind == "string":
-        start = F.rpad(F.hex(F.substring(F.encode(column, "UTF-8"), 1, 7)), 14, "0")
-        return F.coalesce(F.conv(start, 16, 10).cast("double"), F.lit(-1.0))
+def _number(column: str) -> Column:
+    """A column as a number in the same order; null and NaN come first."""
     return F.coalesce(F.nanvl(F.col(column).cast("double"), F.lit(None).cast("double")), F.lit(float("-inf")))
 
 
+def _text_borders(texts: DataFrame, cells: int, total: int) -> list[str]:
+    """Up to ``cells`` values that cut the only column of ``texts`` into parts of about equally many rows.
+
+    Values are counted first and then ordered as a whole, however long their
+    common beginnings are.  A value that fills several parts is listed for each.
+    """
+    counts = texts.toDF("value").groupBy("value").agg(F.count("*").alias("n"))
+    ordered = stored(counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()), "text-values")
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per part
+    parts = ordered.groupBy("part").agg(F.sum("n").alias("rows")).select("part", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("offset"))
+    upto = F.col("offset") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    crossed = ordered.join(parts, "part").select("value", "n", upto.alias("upto")).select(
+        "value", F.expr(f"upto * {cells} div {total} - (upto - n) * {cells} div {total}").alias("times"))
+    return [row["value"] for row in crossed.where("times > 0").orderBy("value").collect() for _ in range(row["times"])]
+
+
 def hilbert_shards(rows: DataFrame, key: str, dimensions: Sequence[str], shards: int, bits: int = 6) -> DataFrame:
     """``rows`` with ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in each shard).
 
@@ -61,27 +78,30 @@ def hilbert_shards(rows: DataFrame, key: str, dimensions: Sequence[str], shards:
     so equal rows are cut like any others.  All columns are kept, except that
     ones called ``shard`` or ``slot`` are replaced.  An empty table stays empty.
     """
-    kinds = dict(rows.dtypes)
-    numbers = {d: _number(d, kinds[d]) for d in dimensions}
-    shares = [i / 2 ** bits for i in range(1, 2 ** bits)]
-    # A bounded number of borders per dimension, estimated over all rows.
-    borders = rows.agg(*[F.percentile_approx(n, shares, 10_000).alias(f"b{i}") for i, n in enumerate(numbers.values())],
-                       F.count("*").alias("total")).first()
-    if not borders["total"]:
+    kinds, cells = dict(rows.dtypes), 2 ** bits
+    values = {d: F.coalesce(d, F.lit("")) if kinds[d] == "string" else _number(d) for d in dimensions}
+    numbers = [d for d in dimensions if kinds[d] != "string"]
+    # A bounded number of borders per dimension, over all rows.
+    found = rows.agg(F.count("*").alias("total"), *[
+        F.percentile_approx(values[d], [i / cells for i in range(1, cells)], 10_000).alias(f"b{i}") for i, d in enumerate(numbers)]).first()
+    total = found["total"]
+    if not total:
         return rows.withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("long")})
+    borders = [np.array(found[f"b{numbers.index(d)}"]) if d in numbers else
+               np.array(_text_borders(rows.select(values[d]), cells, total)[:cells - 1], dtype=object) for d in dimensions]
 
     @F.pandas_udf("long")
-    def place(values: pd.DataFrame) -> pd.Series:
-        cells = [np.searchsorted(borders[f"b{i}"], values[c], side="right") for i, c in enumerate(values)]
-        return pd.Series(hilbert_index(np.stack(cells, axis=1), bits))
-
-    total = borders["total"]
-    curve = rows.withColumn("_curve", place(F.struct(*[n.alias(f"d{i}") for i, n in enumerate(numbers.values())])))
-    at = F.col("_position") - 1
-    placed = positions_by_sort(curve, [F.col("_curve"), F.col(key)], "_position").withColumn(
-        "shard", F.expr(f"int((_position - 1) * {shards} div {total})"))
+    def place(columns: pd.DataFrame) -> pd.Series:
+        found = [np.searchsorted(b, columns[c].to_numpy(), side="right") for b, c in zip(borders, columns)]
+        return pd.Series(hilbert_index(np.stack(found, axis=1), bits))
+
+    curve = rows.select(F.struct(*[F.col(c) for c in rows.columns if c not in ("shard", "slot")]).alias("row"), F.col(key).alias("key"),
+                        place(F.struct(*[v.alias(f"d{i}") for i, v in enumerate(values.values())])).alias("curve"))
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // TASK_ROWS + 1)
+    placed = positions_by_sort(curve, [F.col("curve"), F.col("key")], "position", tasks).withColumn(
+        "shard", F.expr(f"int((position - 1) * {shards} div {total})"))
     first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
-    return placed.withColumn("slot", at - first).drop("_curve", "_position")
+    return placed.select("row.*", "shard", (F.col("position") - 1 - first).alias("slot"))
 
 
 def write_shards(rows: DataFrame, path: str) -> None:

@@ -32,8 +32,18 @@ def test_even_gapless_shards_that_can_be_skipped(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "shards")).count() == placed.count()
 
 
+def test_texts_with_a_long_common_start_are_told_apart(spark):
+    rows = spark.range(4000).select("id", F.when(F.col("id") == 0, "other").otherwise(F.concat(
+        F.lit("https://www.example.org/archive/"), F.format_string("%03d", F.col("id") * 7919 % 400))).alias("source"),
+        (F.col("id") * 104729 % 4001).alias("size"))
+    placed = hilbert_shards(rows, "id", ["source", "size"], 16)
+    spread = placed.groupBy("source").agg(F.count_distinct("shard").alias("shards")).agg(F.avg("shards")).first()[0]
+    assert spread < 16 / 3
+
+
 def test_odd_rows(spark, make_docs):
-    docs = make_docs({i: None for i in range(5)} | {9: "a" * 100_000}).withColumns({"shard": F.lit("x"), "_part": F.lit(1), "lang": F.lit(None).cast("string")})
+    docs = make_docs({i: None for i in range(5)} | {9: "a" * 100_000}).withColumns({"shard": F.lit("x"), "_part": F.lit(1), "_curve": F.lit(2), "position": F.lit(3), "key": F.lit(4), "lang": F.lit(None).cast("string")})
     placed = hilbert_shards(docs, "doc_id", ["lang", "n_chars", "source"], 4)
+    assert {tuple(r) for r in placed.select("_part", "_curve", "position", "key").collect()} == {(1, 2, 3, 4)}
     assert sorted(placed.groupBy("shard").count().rdd.map(lambda r: r[1]).collect()) == [1, 1, 2, 2]
     assert hilbert_shards(make_docs({}), "doc_id", ["lang"], 4).count() == 0
