@@ -33,6 +33,7 @@ from shoplens.llm.words import sliding_min, window_hashes
 KEY = 16
 CELL_BYTES = 8 << 20
 _LOW = np.uint64((1 << 48) - 1)
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _pack(names: np.ndarray) -> bytes:
@@ -58,7 +59,8 @@ def _runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 def _name_lists(texts: pd.DataFrame, length: int, buckets: int) -> pd.DataFrame:
     """The names in a cell, each once per document, as a packed list per bucket."""
     names = np.concatenate([np.empty(0, np.uint64)] + [np.unique(_runs(t, length)[2]) for t in texts["text"]])
-    bucket = ((names >> np.uint64(48)) % np.uint64(buckets)).astype(np.int64)
+    # Smallest hashes crowd near zero; multiplied by an odd number they spread evenly.
+    bucket = ((names * SPREAD >> np.uint64(24)) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     used, cuts = np.unique(bucket[order], return_index=True)
     return pd.DataFrame({"bucket": used.astype(np.int32), "cell": np.int32(texts["cell"].iloc[0]),
