@@ -6,6 +6,8 @@ in lexicographic order of these bits they tend to be neighbours.  A bounded
 window of neighbours is compared exactly, and what hangs together in any pass
 is a group.  Windows reach across the borders of partitions.  A pair missed in
 one pass by an early differing bit has an independent chance in every other.
+The more vectors a label has, the more of them lie between the two of a pair, so
+large labels get more passes.
 
 A window shows only some of a vector's links when its group is large.  So every
 group is then cut into blocks, and each two blocks are compared in full.
@@ -13,12 +15,13 @@ group is then cut into blocks, and each two blocks are compared in full.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
@@ -30,21 +33,35 @@ BITS = 48
 BLOCK = 256
 #: Vectors of a group that one task compares with as many others.
 GROUP_BLOCK = 2048
+#: Labels with more vectors than this may need more passes than the others.
+LARGE = 1_000_000
 PAIR = ["component", "low", "high"]
 
 
-def _codes(batches: Iterator[pd.DataFrame], passes: int) -> Iterator[pd.DataFrame]:
-    """Every vector once per pass, with its sides as one integer."""
-    planes: dict[int, np.ndarray] = {}
+def passes_needed(vectors: str | Column, least: float, window: int, missed: float) -> Column:
+    """Passes after which a pair with a cosine of ``least`` among so many vectors is missed with chance ``missed``.
+
+    A pass puts the pair ``window`` places apart or less if the first
+    ``log2(vectors / window)`` bits agree, where codes are spread evenly.
+    """
+    agree = 1 - math.acos(least) / math.pi
+    met = F.pow(F.lit(agree), F.log2(vectors) - math.log2(window))
+    return F.ceil(F.lit(math.log(missed)) / F.log(1 - met)).cast("int")
+
+
+def _codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every vector once for each of its ``passes``, with its sides as one integer."""
+    planes: dict[tuple[int, int], np.ndarray] = {}
     weights = 1 << np.arange(BITS, dtype=np.int64)[::-1]
     for batch in batches:
         for size, rows in batch.groupby("size"):
-            if size not in planes:
-                planes[size] = np.random.default_rng(size).standard_normal((size, passes * BITS))
-            sides = (np.stack(rows["embedding"]).astype(float) @ planes[size] > 0).reshape(len(rows), passes, BITS)
-            codes = sides @ weights
-            for number in range(passes):
-                yield rows.assign(**{"pass": number, "code": codes[:, number]})
+            vectors, passes = np.stack(rows["embedding"]).astype(float), rows.pop("passes").to_numpy()
+            for number in range(passes.max()):
+                if (size, number) not in planes:
+                    planes[size, number] = np.random.default_rng([size, number]).standard_normal((size, BITS))
+                taken = passes > number
+                codes = (vectors[taken] @ planes[size, number] > 0) @ weights
+                yield rows[taken].assign(**{"pass": number, "code": codes})
 
 
 def _unit(embeddings: pd.Series) -> np.ndarray:
@@ -160,7 +177,8 @@ def _links_in_groups(nodes: DataFrame, groups: DataFrame, least: float) -> DataF
             .groupBy("node").agg(F.sum("others").alias("others")))
 
 
-def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, passes: int = 24, window: int = 64) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, passes: int = 24, window: int = 64,
+                           missed: float = 0.01) -> DataFrame:
     """Link vectors of the same label whose cosine is at least ``least``, and group them.
 
     ``vectors`` needs ``vec_id`` (unique), ``embedding`` (array of numbers) and
@@ -172,6 +190,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, passes: int
     Every link is checked in double precision, and inside a group all are
     counted.  A close pair that no pass brings together, nor any chain of
     links, may be missed; fewer are with more ``passes`` or a wider ``window``.
+    Labels of more than ``LARGE`` vectors get as many more passes as keep the
+    chance of that near ``missed`` for vectors spread evenly.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     sound = F.coalesce(F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
@@ -182,11 +202,16 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, passes: int
     nodes = stored(rows.join(groups, (F.col("vec_id") == F.col("node")) & (rows["digest"] == groups["digest"])).select(
         "node", "copies", "label", F.size("embedding").alias("size"), "embedding"), "vector-nodes")
 
+    # At most one row for every million vectors, so this is small enough to broadcast.
+    large = (nodes.groupBy("label", "size").agg(F.count("*").alias("n")).where(F.col("n") > LARGE)
+             .select("label", "size", passes_needed("n", least, window, missed).alias("needed")))
+    planned = (nodes.join(F.broadcast(large), ["label", "size"], "left")
+               .select("node", "label", "size", "embedding", F.greatest(F.lit(passes), "needed").alias("passes")))
     codes = "node long, label {}, size int, embedding {}, pass int, code long".format(
         *(nodes.schema[c].dataType.simpleString() for c in ("label", "embedding")))
     order = ["pass", "label", "size", "code", "node"]
     compared = stored(
-        nodes.drop("copies").mapInPandas(lambda batches: _codes(batches, passes), codes)
+        planned.mapInPandas(_codes, codes)
         .repartitionByRange(*order).sortWithinPartitions(*order)
         .mapInPandas(lambda batches: _neighbours_and_ends(batches, window, least), f"a long, b long, part int, {codes}"), "vector-ties")
     across = (compared.where("part is not null").drop("a", "b")

@@ -4,10 +4,11 @@ import os
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from shoplens.llm.embedding_dedup import near_duplicate_vectors
-from shoplens.llm.hamming_search import nearest_codes, sign_code
+from shoplens.llm.embedding_dedup import near_duplicate_vectors, passes_needed
+from shoplens.llm.hamming_search import nearest_codes, segment_edges, sign_code
 
 VECTORS = "vec_id long, embedding array<float>, label int"
 
@@ -48,6 +49,20 @@ def test_every_link_of_a_large_group_and_of_near_pairs(spark):
     assert (got["n_links"].to_numpy() == expected).all()
 
 
+def test_large_labels_get_enough_passes(spark):
+    """Pairs at the least cosine still meet in some pass when a label has up to a billion vectors."""
+    rng = np.random.default_rng(4)
+    differs = rng.random((200_000, 48)) < np.arccos(0.93) / np.pi
+    bits = rng.integers(0, 2, differs.shape)
+    apart = np.abs((np.where(differs, 1 - 2 * bits, 0)) @ 0.5 ** np.arange(1, 49))
+    sizes = [10 ** 6, 10 ** 7, 10 ** 8, 10 ** 9]
+    table = spark.createDataFrame([(n,) for n in sizes], "n long").select("n", passes_needed("n", 0.93, 64, 0.01))
+    passes = dict(map(tuple, table.collect()))
+    assert 20 <= passes[10 ** 6] < passes[10 ** 7] < passes[10 ** 8] < passes[10 ** 9] < 150
+    for n in sizes:
+        assert 1 - (1 - (apart * n <= 64).mean()) ** passes[n] >= 0.97
+
+
 def test_groups_do_not_depend_on_partitions(spark):
     rng = np.random.default_rng(5)
     # Made-up near pairs; few passes and a narrow window leave some of them out.
@@ -76,7 +91,15 @@ def test_odd_vectors(spark):
     assert near_duplicate_vectors(docs.where("false")).count() == 0
 
 
-def test_nearest_codes_match_brute_force(spark):
+def test_segments_widen_with_the_table():
+    assert [len(segment_edges(n)) - 1 for n in (0, 1, 10 ** 5, 10 ** 6, 10 ** 7, 10 ** 10)] == [4, 4, 4, 3, 3, 2]
+    assert segment_edges(10 ** 6) == [0, 21, 42, 64]
+
+
+@pytest.mark.parametrize("edges", [None, [0, 21, 42, 64]])
+def test_nearest_codes_match_brute_force(spark, monkeypatch, edges):
+    if edges:
+        monkeypatch.setattr("shoplens.llm.hamming_search.segment_edges", lambda codes: edges)
     rng = np.random.default_rng(8)
     codes = rng.integers(-2 ** 63, 2 ** 63 - 1, 1500)
     codes[700:900] = codes[5]
