@@ -8,21 +8,28 @@ linked pair must agree in full makes one *view*.  Inside a view, fingerprints
 are partitioned by their Hamming distance to a vantage point:  by the triangle
 inequality, a partner's distance differs by ``max_bits`` at most, so each
 fingerprint is looked up in its own ring and, near the boundary, in the next
-one.  Large rings are split again around vantage points of their own.
+one.  Inside a ring the same bound, from a vantage point of its own, rules out
+blocks that are too far apart.
+
+A ring grows very large only where one template has very many variants.  Its
+fingerprints are sent to all values halfway to a possible partner instead, and
+those that meet there are linked, which takes a fixed number of rows for each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
+from shoplens.llm.hamming_search import flip_bits
 from shoplens.llm.joins import join_summary
 from shoplens.session import stored
 
@@ -32,8 +39,11 @@ _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bito
 _COLUMNS = np.arange(8, dtype=np.int32) * 256
 #: Vantage point of the rings: any fixed code works, this one is balanced.
 VANTAGE = 0x5A3C96E17B0FD248
-#: Rings and groups up to this size are compared directly.
-DIRECT = 1024
+#: Fingerprints compared with as many others at once.
+BLOCK = 1024
+#: Rings of more fingerprints than this are linked through the values between them.
+DENSE = 1 << 16
+RING = ["view", "bits", "ring"]
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -78,74 +88,56 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def _ring_links(codes: np.ndarray, home: np.ndarray, max_bits: int) -> Iterator[np.ndarray]:
+def _ring_links(codes: np.ndarray, home: np.ndarray, max_bits: int) -> np.ndarray:
     """Links within one ring, as rows (a, b) that connect whatever is within reach.
 
-    A vantage point is taken from the ring.  Everything within half of
-    ``max_bits`` of it is close to each other as well, and is tied to it
-    without further comparison; the rest is split at the median distance, and
-    what lies within ``max_bits`` of the border goes to both sides.
+    Codes are put in order of their distance to the first one.  Two of them are
+    at least as far apart as these distances differ, so each block is compared
+    with the following ones up to ``max_bits`` further out.
     """
-    stack = [(codes, home)]
-    while stack:
-        codes, home = stack.pop()
-        if len(codes) <= DIRECT:
-            near = np.triu(np.bitwise_count(codes[:, None] ^ codes[None, :]) <= max_bits, 1)
-            near &= home[:, None] | home[None, :]
-            a, b = np.nonzero(near)
-            yield _forest(codes, a, b)
-            continue
-        far = np.bitwise_count(codes ^ codes[0]).astype(int)
-        close = far <= max_bits
-        yield np.stack([np.full(close.sum(), codes[0]), codes[close]])
-        ball = far <= max_bits // 2
-        rim = codes[~ball & (far <= max_bits // 2 + max_bits)]
-        for start in range(0, len(rim), DIRECT):
-            part = rim[start:start + DIRECT]
-            touched = np.zeros(len(part), bool)
-            inner = codes[ball]
-            for low in range(0, len(inner), DIRECT):
-                touched |= (np.bitwise_count(part[:, None] ^ inner[low:low + DIRECT]) <= max_bits).any(1)
-            yield np.stack([np.full(touched.sum(), codes[0]), part[touched]])
-        codes, home, far = codes[~ball], home[~ball], far[~ball]
-        if not len(codes):
-            continue
-        middle = int(np.median(far))
-        inside, outside = far <= middle + max_bits, far > middle
-        if inside.all() or outside.all():
-            for low in range(0, len(codes), DIRECT):
-                part = codes[low:low + DIRECT]
-                for other in range(low, len(codes), DIRECT):
-                    a, b = np.nonzero(np.bitwise_count(part[:, None] ^ codes[other:other + DIRECT]) <= max_bits)
-                    yield _forest(codes, a + low, b + other)
-        else:
-            stack += [(codes[inside], home[inside]), (codes[outside], home[outside])]
-
-
-def _forest(codes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Ties each code to the smallest one it reaches through the pairs (a, b) of positions."""
+    far = np.bitwise_count(codes ^ codes[0]).astype(int)
+    order = np.argsort(far, kind="stable")
+    codes, home, far = codes[order], home[order], far[order]
     root = np.arange(len(codes))
+    for low in range(0, len(codes), BLOCK):
+        block = slice(low, low + BLOCK)
+        reach = np.searchsorted(far, far[block][-1] + max_bits, "right")
+        for start in range(low, reach, BLOCK):
+            other = slice(start, min(start + BLOCK, reach))
+            near = (np.bitwise_count(codes[block, None] ^ codes[other]) <= max_bits) & (home[block, None] | home[other])
+            a, b = np.nonzero(near & (root[block, None] != root[other]))
+            root = _joined(root, a + low, b + start)
+    moved = np.flatnonzero(root != np.arange(len(codes)))
+    return np.stack([codes[root[moved]], codes[moved]])
+
+
+def _joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The first position that each one reaches, once the pairs (a, b) are tied as well."""
     while len(a):
-        low = np.minimum(root[a], root[b])
-        before = root.copy()
+        low, before = np.minimum(root[a], root[b]), root.copy()
         np.minimum.at(root, root[a], low)
         np.minimum.at(root, root[b], low)
         root = root[root]
         if (root == before).all() and (root[a] == root[b]).all():
             break
-    moved = np.flatnonzero(root != np.arange(len(codes)))
-    return np.stack([codes[root[moved]], codes[moved]])
+    return root
 
 
-def _links(batches: Iterator[pd.DataFrame], max_bits: int) -> Iterator[pd.DataFrame]:
-    """Links inside the rings of a partition, whose rows come sorted by ring."""
-    rest = None
+def _links(batches: Iterator[pd.DataFrame], max_bits: int, dense: int) -> Iterator[pd.DataFrame]:
+    """Links inside the rings of a partition, whose rows come sorted by ring.
 
-    def out(found: np.ndarray) -> pd.DataFrame:
-        return pd.DataFrame({"a": found[0].view(np.int64), "b": found[1].view(np.int64)})
+    Rings of more than ``dense`` codes are not compared; their codes come out as ``a`` with no ``b``.
+    """
+    rest = crowded = None
+
+    def out(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({"a": a.view(np.int64), "b": pd.array(b.view(np.int64), "Int64")})
+
+    def unlinked(codes: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({"a": codes.to_numpy(), "b": pd.array([None] * len(codes), "Int64")})
 
     def rings(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        key = rows[["view", "bits", "ring"]].to_numpy()
+        key = rows[RING].to_numpy()
         codes, home = rows["code"].to_numpy().view(np.uint64), rows["home"].to_numpy()
         cuts = np.concatenate([[0], np.flatnonzero((key[1:] != key[:-1]).any(1)) + 1, [len(rows)]])
         sizes = np.diff(cuts)
@@ -156,27 +148,55 @@ def _links(batches: Iterator[pd.DataFrame], max_bits: int) -> Iterator[pd.DataFr
             near = ((group[step:] == group[:-step]) & small[step:] & (home[step:] | home[:-step])
                     & (np.bitwise_count(codes[step:] ^ codes[:-step]) <= max_bits))
             found.append(np.stack([codes[:-step][near], codes[step:][near]]))
-        yield out(np.concatenate(found, axis=1))
+        yield out(*np.concatenate(found, axis=1))
         for at in np.flatnonzero(sizes > 32):
-            for links in _ring_links(codes[cuts[at]:cuts[at + 1]], home[cuts[at]:cuts[at + 1]], max_bits):
-                yield out(links)
+            ring = slice(cuts[at], cuts[at + 1])
+            if sizes[at] > dense:
+                yield unlinked(rows["code"].iloc[ring])
+            else:
+                yield out(*_ring_links(codes[ring], home[ring], max_bits))
 
     for batch in batches:
+        if crowded is not None:
+            more = (batch[RING] == crowded).all(axis=1)
+            yield unlinked(batch["code"][more])
+            batch = batch[~more]
+            if not len(batch):
+                continue
+            crowded = None
         rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        last = rows[["view", "bits", "ring"]].iloc[-1]
-        open_ring = (rows[["view", "bits", "ring"]] == last).all(axis=1).to_numpy()
+        last = rows[RING].iloc[-1]
+        open_ring = (rows[RING] == last).all(axis=1).to_numpy()
         rest = rows[open_ring].reset_index(drop=True)
         if not open_ring.all():
             yield from rings(rows[~open_ring])
+        if len(rest) > dense:
+            yield unlinked(rest["code"])
+            rest, crowded = None, last
     if rest is not None:
         yield from rings(rest)
 
 
-def link_fingerprints(codes: DataFrame, max_bits: int) -> DataFrame:
+def _links_through_middles(codes: DataFrame, max_bits: int) -> DataFrame:
+    """Links ``(a, b)`` that connect all close ``code`` values, however many are close to each other.
+
+    Two codes are close exactly if some value lies within half of ``max_bits``
+    of the one and within the rest of it of the other.  Every code goes to all
+    such values, and those that meet are tied to the smallest of the nearer ones.
+    """
+    half = max_bits // 2
+    start = codes.select("code", F.col("code").alias("middle"))
+    sent = [flip_bits(start, "middle", F.lit(64), flips).withColumn("flips", F.lit(flips)) for flips in range(max_bits - half + 1)]
+    nearest = F.min(F.when(F.col("flips") <= half, F.col("code"))).over(Window.partitionBy("middle"))
+    return reduce(DataFrame.unionByName, sent).select(nearest.alias("a"), F.col("code").alias("b")).where("a <> b")
+
+
+def link_fingerprints(codes: DataFrame, max_bits: int, dense: int = DENSE) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct ``code`` values within ``max_bits`` of each other.
 
     Codes are linked through enough of these pairs to be connected whenever a
-    chain of close pairs connects them; not every close pair is listed.
+    chain of close pairs connects them; not every close pair is listed.  Rings
+    of more than ``dense`` codes are linked through the values between them.
     """
     width = max_bits + 1
     views = F.array(*[F.struct(F.lit(i).alias("view"), F.lit(_signed(m)).alias("mask"))
@@ -188,9 +208,11 @@ def link_fingerprints(codes: DataFrame, max_bits: int) -> DataFrame:
     # A partner further out lies in the next ring at most, and only if this one is near the border.
     rings = F.when(F.col("far") % width > 0, F.array(ring, ring + 1)).otherwise(F.array(ring))
     placed = ringed.select("view", "bits", "code", ring.alias("own"), F.explode(rings).alias("ring"))
-    return (placed.select("view", "bits", "ring", "code", (F.col("own") == F.col("ring")).alias("home"))
-            .repartition("view", "bits", "ring").sortWithinPartitions("view", "bits", "ring")
-            .mapInPandas(lambda batches: _links(batches, max_bits), "a long, b long"))
+    found = stored(placed.select(*RING, "code", (F.col("own") == F.col("ring")).alias("home"))
+                   .repartition(*RING).sortWithinPartitions(*RING)
+                   .mapInPandas(lambda batches: _links(batches, max_bits, dense), "a long, b long"), "fingerprint-links")
+    crowded = found.where("b is null").select(F.col("a").alias("code")).distinct()
+    return found.where("b is not null").unionByName(_links_through_middles(crowded, max_bits))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:

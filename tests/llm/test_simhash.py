@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
-from shoplens.llm.simhash import link_fingerprints, near_duplicates
+from shoplens.llm.simhash import DENSE, link_fingerprints, near_duplicates
 
 
 def plain_fingerprint(text, size):
@@ -51,21 +51,21 @@ def test_matches_all_pairs(make_docs, prose):
     assert near_duplicates(make_docs({})).count() == 0
 
 
-@pytest.mark.parametrize("clustered", [False, True])
-def test_links_connect_every_close_pair(spark, clustered):
+@pytest.mark.parametrize("clustered, bits, dense", [(False, 4, DENSE), (True, 4, DENSE), (True, 4, 300), (True, 3, 300)])
+def test_links_connect_every_close_pair(spark, clustered, bits, dense):
     rng = random.Random(11)
     codes = {rng.getrandbits(64) for _ in range(300)}
     for c in list(codes)[:2 if clustered else 200]:
         for _ in range(1600 if clustered else 3):
             codes.add(c ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 7))))
     array = np.array(sorted(codes), np.uint64)
-    close = np.bitwise_count(array[:, None] ^ array[None, :]) <= 4
+    close = np.bitwise_count(array[:, None] ^ array[None, :]) <= bits
     expected, label = None, np.arange(len(array))
     while expected is None or (label != expected).any():
         expected = label
         label = np.where(close, label[None, :], len(array)).min(1)
     signed = array.view(np.int64).tolist()
-    links = link_fingerprints(spark.createDataFrame([(c,) for c in signed], "code long"), 4)
+    links = link_fingerprints(spark.createDataFrame([(c,) for c in signed], "code long"), bits, dense)
     assert links.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) > 64).count() == 0
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
     names = {}
