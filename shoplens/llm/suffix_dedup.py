@@ -70,9 +70,10 @@ def _name_lists(texts: pd.DataFrame, length: int, buckets: int) -> pd.DataFrame:
 def _repeated(lists: pd.DataFrame) -> pd.DataFrame:
     """Per cell, its names that occur in two documents or more."""
     parts = [_unpack(p) for p in lists["names"]]
-    names, counts = np.unique(np.concatenate(parts), return_counts=True)
-    names = names[counts > 1]
-    return pd.DataFrame({"cell": lists["cell"], "names": [_pack(np.unique(p[np.isin(p, names)])) for p in parts]})
+    _, which, counts = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+    # One look-up for all cells: searching the whole bucket for each would take the square of the corpus.
+    shared = np.split(counts[which] > 1, np.cumsum([len(p) for p in parts])[:-1])
+    return pd.DataFrame({"cell": lists["cell"], "names": [_pack(np.unique(p[s])) for p, s in zip(parts, shared)]})
 
 
 def _suffixes(texts: pd.DataFrame, marks: pd.DataFrame, length: int) -> pd.DataFrame:
@@ -102,17 +103,23 @@ def _held_before(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.Da
         docs, names = batch["doc_id"].to_numpy()[row], batch["name"].to_numpy()[row]
         if seen_name != batch["name"].iloc[0]:
             seen, seen_docs = seen[:0], seen_docs[:0]
-        both, both_docs = np.concatenate([seen, strings]), np.concatenate([seen_docs, docs])
-        distinct, first, which = np.unique(both, return_index=True, return_inverse=True)
-        gone = np.flatnonzero(docs > both_docs[first][which[len(seen):]])
+        distinct, first, which = np.unique(strings, return_index=True, return_inverse=True)
+        earliest, at = docs[first], np.searchsorted(seen, distinct)
+        known = np.append(seen, np.uint64(0))[at] == distinct
+        known &= at < len(seen)
+        earliest[known] = seen_docs[at[known]]
+        gone = np.flatnonzero(docs > earliest[which])
         seen_name = batch["name"].iloc[-1]
-        open_bucket = np.concatenate([np.full(len(seen), batch["name"].iloc[0] == seen_name), names == seen_name])[first]
-        seen, seen_docs = distinct[open_bucket], both_docs[first][open_bucket]
+        if seen_name == batch["name"].iloc[0]:  # strings kept so far stay sorted, so only new ones are put in
+            seen, seen_docs = np.insert(seen, at[~known], distinct[~known]), np.insert(seen_docs, at[~known], earliest[~known])
+        else:
+            still_open = names[first] == seen_name
+            seen, seen_docs = distinct[still_open], earliest[still_open]
         if len(gone):
             breaks = np.flatnonzero((np.diff(gone) != 1) | (np.diff(row[gone]) != 0))
             low, high = gone[np.append(0, breaks + 1)], gone[np.append(breaks, len(gone) - 1)]
-            at = batch["at"].to_numpy()[row]
-            yield pd.DataFrame({"doc_id": docs[low], "low": at[low] + inner[low], "high": at[high] + inner[high] + length})
+            place = batch["at"].to_numpy()[row] + inner
+            yield pd.DataFrame({"doc_id": docs[low], "low": place[low], "high": place[high] + length})
 
 
 def _cut(texts: pd.DataFrame, spans: pd.DataFrame) -> pd.DataFrame:

@@ -2,10 +2,13 @@
 
 import hashlib
 import random
+import time
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
-from shoplens.llm.suffix_dedup import remove_repeated_bytes
+from shoplens.llm.suffix_dedup import _held_before, _pack, _repeated, _unpack, remove_repeated_bytes
 
 
 def brute_force(texts, size):
@@ -48,3 +51,27 @@ def test_several_cells_and_a_long_text(make_docs, prose, monkeypatch):
     texts = {i: " ".join(prose(i // 3, 100) + prose(i, 20)) for i in range(90)} | {500: " ".join(prose("long", 20_000, 9000))}
     got = {r[0]: tuple(r)[1:5] for r in remove_repeated_bytes(make_docs(texts)).collect()}
     assert got == brute_force(texts, 50)
+
+
+def test_counting_names_does_not_slow_down_with_the_number_of_cells():
+    names, took = np.random.default_rng(4).integers(0, 300_000, 400_000).astype(np.uint64), {}
+    for cells in (40, 1000):
+        parts = np.split(names, cells)
+        lists = pd.DataFrame({"cell": np.arange(cells, dtype=np.int32), "names": [_pack(p) for p in parts]})
+        start = time.perf_counter()
+        found = _repeated(lists)
+        took[cells] = time.perf_counter() - start
+        once = np.bincount(names.astype(np.int64)) == 1
+        assert all((_unpack(f) == np.unique(p[~once[p.astype(np.int64)]])).all() for f, p in zip(found["names"], parts))
+    assert took[1000] < 5 * took[40] + 1
+
+
+def test_a_name_that_spans_batches_keeps_the_first_document_of_each_string():
+    rng, held = random.Random(2), {}
+    strings = {(name, s): rng.randbytes(50) for name in (1, 2, 3) for s in range(40)}
+    rows = sorted((rng.choice((1, 1, 1, 2, 3)), doc, rng.randrange(40)) for doc in range(300))
+    expected = [doc for name, doc, s in rows if held.setdefault((name, s), doc) < doc]
+    table = pd.DataFrame([(name, doc, 7, strings[name, s]) for name, doc, s in rows], columns=["name", "doc_id", "at", "stretch"])
+    spans = pd.concat(_held_before((table[i:i + 23] for i in range(0, 300, 23)), 50))
+    assert spans["doc_id"].tolist() == expected
+    assert set(spans["low"]) == {7} and set(spans["high"]) == {57}
