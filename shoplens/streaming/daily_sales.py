@@ -9,10 +9,10 @@ line may be dropped.  Each micro-batch then rewrites only the dates whose
 orders changed:
 
 * the changed orders' current totals are appended to ``orders_by_day``,
-  partitioned by date and batch;
-* for the changed dates, the latest row per order is aggregated and the
-  date partitions of ``daily`` are overwritten (dynamic partition
-  overwrite).
+  partitioned by month and batch, since a folder for every date would mean
+  a file per date from every task;
+* for the changed dates, the latest row per order is aggregated and written
+  to ``daily`` under the batch; of each date the latest batch counts.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.sources.tables import TABLE_SCHEMAS, struct_type
-from shoplens.streaming.common import file_stream, read_if_written, run_available
+from shoplens.streaming.common import file_stream, read_if_written, run_available, write_delta
 
 
 def order_facts(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -35,26 +35,27 @@ def order_facts(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return o.unionByName(li)
 
 
-ORDERS_BY_DAY = "order_id long, money double, lines long, day date, batch_id long"
+ORDERS_BY_DAY = "order_id long, day date, money double, lines long, month date, batch_id long"
+#: Files that hold one month of one batch, at most.
+MONTH_FILES = 4
 
 
 def _update_days(root: str):
     def handle(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         # Written first and read back below, so the streaming state is evaluated once per batch.
-        dated = changed.where(F.col("day").isNotNull())
-        (dated.withColumn("batch_id", F.lit(batch_id))
+        dated = changed.where(F.col("day").isNotNull()).withColumn("month", F.trunc("day", "month"))
+        (dated.withColumn("batch_id", F.lit(batch_id)).repartition("month", F.col("order_id") % MONTH_FILES)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day", "batch_id").parquet(os.path.join(root, "orders_by_day")))
+         .partitionBy("month", "batch_id").parquet(os.path.join(root, "orders_by_day")))
         seen = read_if_written(spark, os.path.join(root, "orders_by_day"), ORDERS_BY_DAY)
-        days = seen.where(F.col("batch_id") == batch_id).select("day").distinct()
-        history = seen.join(days, "day", "left_semi")
+        days = seen.where(F.col("batch_id") == batch_id).select("month", "day").distinct()
+        history = seen.join(days, ["month", "day"], "left_semi")
         latest = history.withColumn("rn", F.row_number().over(
             Window.partitionBy("order_id").orderBy(F.desc("batch_id")))).where("rn = 1")
         daily = (latest.where(F.col("lines") > 0).groupBy("day")
                  .agg(F.count(F.lit(1)).cast("long").alias("order_count"), F.sum("money").alias("total_money")))
-        (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(os.path.join(root, "daily")))
+        write_delta(daily.repartition(1), root, "daily", batch_id)  # one row per date
     return handle
 
 
@@ -73,10 +74,11 @@ def run_daily_sales(spark: SparkSession, orders_dir: str, lines_dir: str, root:
     return read_daily(spark, root)
 
 
-DAILY_SCHEMA = "order_count long, total_money double, day date"
+DAILY_SCHEMA = "day date, order_count long, total_money double, batch_id long"
 
 
 def read_daily(spark: SparkSession, root: str) -> DataFrame:
     """The current daily table; empty until some order with lines has been seen."""
     df = read_if_written(spark, os.path.join(root, "daily"), DAILY_SCHEMA)
-    return df.select("day", "order_count", "total_money")
+    latest = F.max_by(F.struct("order_count", "total_money"), "batch_id").alias("latest")
+    return df.groupBy("day").agg(latest).select("day", "latest.order_count", "latest.total_money")
