@@ -462,7 +462,7 @@ def new_managers(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders, lines and returns stored by month; the tables are registered under the name of the run's folder."""
     out = new_run_dir(spark, "store_order_history")
-    return history.store_history(read_shop(spark, base_dir), out, f"history_{os.path.basename(out)}", buckets=4)
+    return history.store_history(read_shop(spark, base_dir), out, f"history_{os.path.basename(out)}")
 
 
 def statistics_update(spark: SparkSession, base_dir: str) -> DataFrame:

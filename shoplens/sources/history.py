@@ -21,19 +21,26 @@ from shoplens.sources.tables import TABLE_FILES, TABLE_SCHEMAS, Shop
 ORDER_ID = {"orders": "id", "order_items": "order_id", "returns": "order_id"}
 
 
+#: Rows of a table that one bucket holds at most, on average; one task sorts a bucket.
+BUCKET_ROWS = 4_000_000
+
+
 def _table_name(prefix: str, table: str) -> str:
     return f"{prefix}_{TABLE_FILES[table]}"
 
 
-def store_history(shop: Shop, root: str, prefix: str, buckets: int) -> DataFrame:
+def store_history(shop: Shop, root: str, prefix: str, buckets: int | None = None) -> DataFrame:
     """Write the three tables under ``root`` and register them as ``<prefix>_shop_orders`` and so on.
 
     One task writes one bucket of all months, so every month has at most
-    ``buckets`` files per table; choose them so that one bucket of a table fits
-    a task.  Returns the rows stored per ``month`` (null: without an order),
-    counted from what was written.
+    ``buckets`` files per table.  One bucket of a table has to fit a task, so
+    by default there are as many as the largest table needs, and 4 or more.
+    Returns the rows stored per ``month`` (null: without an order), counted
+    from what was written.
     """
     spark = shop.orders.sparkSession
+    if buckets is None:
+        buckets = max(4, *[-(-getattr(shop, table).count() // BUCKET_ROWS) for table in ORDER_ID])
     month = F.trunc("creation_time", "month")
     months = shop.orders.select(F.col("id").alias("order_id"), month.alias("month"))
     dated = {"orders": shop.orders.withColumn("month", month),

@@ -49,6 +49,13 @@ def test_orders_by_month(spark, small):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
 
 
+def test_buckets_grow_with_the_orders(spark, small, monkeypatch):
+    monkeypatch.setattr("shoplens.sources.history.BUCKET_ROWS", small.order_items.count() // 9)
+    store_history(small, new_run_dir(spark, "history"), "test_wide_history")
+    buckets = {r["col_name"]: r["data_type"] for r in spark.sql("DESCRIBE EXTENDED test_wide_history_shop_order_items").collect()}
+    assert buckets["Num Buckets"] == "10"
+
+
 def test_updated_statistics_equal_those_counted_afresh(spark, small):
     base = table_dir("sf0.001")
     counts = {r["name"]: r for r in queries.statistics_update(spark, base).collect()}
