@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from shoplens.operators import changes
+from shoplens.operators import changes, reports
 from shoplens.plans import jobs, queries
 from shoplens.session import new_run_dir, output_root
 from shoplens.sources.tables import LOG_SCHEMAS, TABLE_FILES, read_log, read_shop, struct_type
@@ -183,3 +183,9 @@ def test_exported_reports_read_back(spark):
     assert orders.where(~F.expr(" and ".join(f"contains(value, '{f}')" for f in fields))).count() == 0
     without_lines = shop.orders.join(shop.order_items.select(F.col("order_id").alias("id")), "id", "left_anti").count()
     assert orders.where(F.col("value").contains('"items":[]')).count() == without_lines
+
+
+def test_exported_reports_are_compressed(spark, tmp_path):
+    reports.export_reports_json(read_shop(spark, table_dir("sf0.001")), str(tmp_path / "json"), "2027-01-01 00:00:00")
+    names = [name for _, _, found in os.walk(tmp_path) for name in found if name.startswith("part-")]
+    assert names and all(name.endswith(".gz") for name in names)
