@@ -186,6 +186,9 @@ def test_exported_reports_read_back(spark):
 
 
 def test_exported_reports_are_compressed(spark, tmp_path):
+    rows = spark.range(50).selectExpr("id customer_id", "'Customer Email' a", "concat('made-up-', id, '@example.org') b")
+    reports.write_rows_csv(rows, str(tmp_path / "rows"))
     reports.export_reports_json(read_shop(spark, table_dir("sf0.001")), str(tmp_path / "json"), "2027-01-01 00:00:00")
     names = [name for _, _, found in os.walk(tmp_path) for name in found if name.startswith("part-")]
     assert names and all(name.endswith(".gz") for name in names)
+    assert spark.read.csv(str(tmp_path / "rows"), header=True).exceptAll(rows.selectExpr("cast(customer_id as string)", "a", "b")).isEmpty()
