@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.session import stored
 from shoplens.sources.tables import TABLE_FILES, Shop
 
 # Columns that may hold NULL; every other column is required.
@@ -47,6 +49,9 @@ REFERENCES = {
     "returns": [("order_id", "orders"), ("order_item_id", "order_items")],
 }
 
+# Rules that other rows decide, in the order in which they are named.
+BETWEEN_ROWS = ("duplicate_id", "duplicate_name", "orphan")
+
 
 @dataclass(frozen=True)
 class Checked:
@@ -62,7 +67,23 @@ def _first(rules: list[tuple[Column, str]]) -> Column:
     return out
 
 
-def _rule_table(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
+def _broken_ids(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
+    """``(__id, __broken)``: ids of rows that break a rule between rows, with the first such rule's place in ``BETWEEN_ROWS``.
+
+    Only ids and references are shuffled for this, not whole rows.
+    """
+    broken = [df.groupBy("id").count().where("count > 1").select("id", F.lit(0).alias("rule"))]
+    if table == "characteristics":
+        dup_names = df.groupBy("name").count().where("count > 1").select("name")
+        broken.append(df.select("id", "name").join(dup_names, "name", "left_semi").select("id", F.lit(1).alias("rule")))
+    for col, parent in REFERENCES[table]:
+        known = parents[parent].select(F.col("id").alias("__ref"))
+        broken.append(df.select("id", col).where(F.col(col).isNotNull()).join(known, F.col(col) == F.col("__ref"), "left_anti")
+                      .select("id", F.lit(2).alias("rule")))
+    return reduce(DataFrame.unionByName, broken).groupBy(F.col("id").alias("__id")).agg(F.min("rule").alias("__broken"))
+
+
+def _rule_table(df: DataFrame, table: str, broken: DataFrame) -> DataFrame:
     """``df`` with ``__rule``: the first rule the row breaks, NULL when it is kept."""
     base_cols = df.columns
     required = [c for c in base_cols if c not in NULLABLE.get(table, set())]
@@ -74,19 +95,9 @@ def _rule_table(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> Dat
         for c, n in limits.items():
             too_long = too_long | F.coalesce(F.length(c) > n, F.lit(False))
         rules.append((too_long, "too_long"))
-    dup_ids = df.groupBy(F.col("id").alias("__dup_id")).count().where("count > 1").select("__dup_id")
-    df = df.join(dup_ids, F.col("id") == F.col("__dup_id"), "left")
-    rules.append((F.col("__dup_id").isNotNull(), "duplicate_id"))
-    if table == "characteristics":
-        dup_names = df.groupBy(F.col("name").alias("__dup_name")).count().where("count > 1").select("__dup_name")
-        df = df.join(dup_names, F.col("name") == F.col("__dup_name"), "left")
-        rules.append((F.col("__dup_name").isNotNull(), "duplicate_name"))
-    for col, parent in REFERENCES[table]:
-        alias = f"__ref_{col}"
-        parent_ids = parents[parent].select(F.col("id").alias(alias)).distinct()
-        df = df.join(parent_ids, F.col(col) == F.col(alias), "left")
-        rules.append((F.col(col).isNotNull() & F.col(alias).isNull(), "orphan"))
-    return df.withColumn("__rule", _first(rules)).select(*base_cols, "__rule")
+    rules += [(F.col("__broken") == place, name) for place, name in enumerate(BETWEEN_ROWS)]
+    return (df.join(broken, F.col("id") == F.col("__id"), "left")
+            .withColumn("__rule", _first(rules)).select(*base_cols, "__rule"))
 
 
 def _split(ruled: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
@@ -103,7 +114,8 @@ def check_shop(shop: Shop) -> Checked:
     quarantine: dict[str, DataFrame] = {}
     summary = None
     for table in REFERENCES:
-        ruled = _rule_table(shop.tables()[table], table, kept)
+        rows = shop.tables()[table]
+        ruled = _rule_table(rows, table, _broken_ids(rows, table, kept))
         kept[table], quarantine[table] = _split(ruled, table)
         row = ruled.agg(F.count(F.lit(1)).alias("r"), F.count_if(F.col("__rule").isNull()).alias("k")).select(
             F.lit(TABLE_FILES[table]).alias("table_name"), F.col("r").cast("long").alias("rows_read"),
@@ -116,13 +128,17 @@ def load_checked_tables(shop: Shop, out_dir: str) -> DataFrame:
     """Write kept rows of each table (typed parquet) and its quarantined rows; return the summary.
 
     Each kept table is written before its children are checked against the
-    written copy, which cuts the lineage between tables.
+    written copy, which cuts the lineage between tables.  Ids that break a rule
+    are stored first; they are few, so both parts are then written without
+    shuffling whole rows.
     """
     spark = shop.orders.sparkSession
     written: dict[str, DataFrame] = {}
     summary = None
     for table in REFERENCES:
-        kept, quarantined = _split(_rule_table(shop.tables()[table], table, written), table)
+        rows = shop.tables()[table]
+        broken = stored(_broken_ids(rows, table, written), f"broken-{table}")
+        kept, quarantined = _split(_rule_table(rows, table, broken), table)
         kept_path = os.path.join(out_dir, "kept", TABLE_FILES[table])
         bad_path = os.path.join(out_dir, "quarantine", TABLE_FILES[table])
         kept.write.mode("errorifexists").parquet(kept_path)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from shoplens.sources.quality import check_shop, load_checked_tables
+from shoplens.session import stored
+from shoplens.sources.quality import _broken_ids, _rule_table, check_shop, load_checked_tables
 from shoplens.sources.tables import TABLE_SCHEMAS, read_shop, struct_type
 
 
@@ -49,3 +50,11 @@ def test_rules_and_cascade(spark, sf_dir, tmp_path):
                load_checked_tables(dirty, os.path.join(str(tmp_path), "run")).collect()}
     assert summary["shop_products"] == (4, 2, 2)
     assert summary["shop_order_items"] == (2, 1, 1)
+
+
+def test_whole_rows_are_not_shuffled(spark, sf_dir):
+    shop = read_shop(spark, sf_dir)
+    lines = shop.order_items
+    broken = stored(_broken_ids(lines, "order_items", shop.tables()), "broken-lines")
+    plan = _rule_table(lines, "order_items", broken)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
