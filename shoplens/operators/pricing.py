@@ -75,18 +75,24 @@ def trend(pos: Column) -> Column:
     return F.when(n >= 2, total / (n - 1).cast("double")).otherwise(F.lit(0.0))
 
 
-def demand_scores(daily: DataFrame, keys: tuple[str, ...] = ("product_id",)) -> DataFrame:
-    """Per product: ``days``, ``verdict`` (short, flat or eligible), ``buy``, ``ret``, ``coef``."""
+def demand_scores(daily: DataFrame, keys: tuple[str, ...] = ("product_id",), totals: tuple[str, ...] = ()) -> DataFrame:
+    """Per product: ``days``, ``verdict`` (short, flat or eligible), ``buy``, ``ret``, ``coef``.
+
+    ``totals`` are columns to sum per product as well; days without items then
+    count for these sums alone.
+    """
+    entry = F.struct("day", "items", "returns")
     series = daily.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("day", "items", "returns"))).alias("s"))
+        F.sort_array(F.collect_list(F.when(F.col("items") > 0, entry) if totals else entry)).alias("s"),
+        *[F.sum(c).alias(c) for c in totals])
     items = F.transform("s", lambda e: e["items"])
     rets = F.transform("s", lambda e: e["returns"])
     days = F.size("s").cast("long")
     flat = (F.size(F.array_distinct(items)) == 1) & (F.size(F.array_distinct(rets)) == 1)
     verdict = F.when(days < 3, "short").when(flat, "flat").otherwise("eligible")
-    staged = series.select(*keys, days.alias("days"), verdict.alias("verdict"),
+    staged = series.select(*keys, *totals, days.alias("days"), verdict.alias("verdict"),
                            positive(items).alias("items_pos"), positive(rets).alias("rets_pos"))
-    scored = staged.select(*keys, "days", "verdict", trend(F.col("items_pos")).alias("buy"),
+    scored = staged.select(*keys, *totals, "days", "verdict", trend(F.col("items_pos")).alias("buy"),
                            (-trend(F.col("rets_pos"))).alias("ret"))
     return scored.withColumn("coef", F.col("buy") * F.lit(BUY_WEIGHT) + F.col("ret") * F.lit(RETURN_WEIGHT))
 
@@ -174,21 +180,23 @@ def price_backtest(shop: Shop, first: str, last: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("items"), units_by(F.col("week")).alias("returns"),
                  units_by(F.col("week") + 1).alias("later_returns")))
     none = F.lit(0).cast("long")
-    spread = sold.select("product_id", "day", F.inline(F.array(*[
-        F.struct((F.col("week") + shift).alias("week"), items.alias("items"), returns.alias("returns"), after.alias("after"))
-        for shift, items, returns, after in (
-            (0, F.col("items"), F.col("returns"), none), (1, F.col("items"), F.col("later_returns"), none),
-            (-1, none, none, F.col("items")), (-2, none, none, F.col("items")))])))
+    # From here on everything about a product stays in one place.  Rows become four right after the
+    # shuffle, so its partitions are counted, which keeps Spark from merging them to full size.
+    parts = int(shop.orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    day, any_day = F.col("day"), F.lit(None).cast("date")
+    spread = sold.repartition(parts, "product_id").select("product_id", F.inline(F.array(*[
+        F.struct((F.col("week") + shift).alias("week"), on.alias("day"), items.alias("items"), returns.alias("returns"), after.alias("after"))
+        for shift, on, items, returns, after in (
+            (0, day, F.col("items"), F.col("returns"), none), (1, day, F.col("items"), F.col("later_returns"), none),
+            (-1, any_day, none, none, F.col("items")), (-2, any_day, none, none, F.col("items")))])))
     daily = (spread.groupBy("product_id", "week", "day")
              .agg(F.sum("items").alias("items"), F.sum("returns").alias("returns"), F.sum("after").alias("after")))
-    keys = ("product_id", "week")
+    scores = demand_scores(daily, ("product_id", "week"), totals=("items", "after")).where("days > 0")
     coef = F.round("coef", 9)
-    advice = demand_scores(daily.where("items > 0"), keys).select(*keys, F.when(
-        (F.col("verdict") != "eligible") | ((coef > -DEAD_BAND) & (coef < DEAD_BAND)), "none")
-        .when(coef < 0, "down").otherwise("up").alias("action"))
-    lines = daily.groupBy(*keys).agg(F.sum("items").alias("before"), F.sum("after").alias("after"))
-    totals = (advice.join(lines, list(keys)).groupBy("week", "action")
-              .agg(F.count(F.lit(1)).alias("products"), F.sum("before").alias("lines_before"),
+    action = (F.when((F.col("verdict") != "eligible") | ((coef > -DEAD_BAND) & (coef < DEAD_BAND)), "none")
+              .when(coef < 0, "down").otherwise("up"))
+    totals = (scores.groupBy("week", action.alias("action"))
+              .agg(F.count(F.lit(1)).alias("products"), F.sum("items").alias("lines_before"),
                    F.sum("after").alias("lines_after")))
     weeks = (date.fromisoformat(last) - date.fromisoformat(first)).days // 7 + 1
     every = shop.orders.sparkSession.range(weeks).select(

@@ -119,3 +119,8 @@ def test_backtest_edges(spark):
 def test_partners_match_a_count_of_all_pairs(spark, sf_dir, duck):
     assert_same_rows(baskets.bought_together(read_shop(spark, sf_dir)),
                      duck.execute(baskets.BOUGHT_TOGETHER_SQL).fetchall(), key=[0, 1])
+
+
+def test_backtest_reads_the_lines_once(spark, sf_dir):
+    plan = pricing.price_backtest(read_shop(spark, sf_dir), "2023-01-15", "2026-12-06")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("shop_order_items.parquet") == 1
