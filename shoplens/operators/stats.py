@@ -77,6 +77,22 @@ def _customer_lines(shop: Shop) -> DataFrame:
             .join(shop.orders.select(F.col("id").alias("order_id"), "customer_id"), "order_id"))
 
 
+def _returns_by_buyer(shop: Shop, lines: DataFrame) -> DataFrame:
+    """``(customer_id, quantity)`` of every return whose line was bought by someone.
+
+    Returns name the order of their line, as a rule, and meet it there.  For
+    those that name another order, lines are looked up by their own id, but
+    only between the lowest and the highest id wanted: none if all are met.
+    """
+    bought = lines.select("order_id", "line_id", "customer_id", F.lit(True).alias("met"))
+    returns = (shop.returns.select("order_id", F.col("order_item_id").alias("line_id"), "quantity")
+               .join(bought, ["order_id", "line_id"], "left"))
+    others = returns.where(F.col("met").isNull()).select("line_id", "quantity")
+    lowest, highest = (others.agg(f("line_id").alias("line_id")).select("line_id").scalar() for f in (F.min, F.max))
+    elsewhere = lines.select("line_id", "customer_id").where(F.col("line_id").between(lowest, highest)).join(others, "line_id")
+    return returns.where("met").select("customer_id", "quantity").unionByName(elsewhere.select("customer_id", "quantity"))
+
+
 def customer_stats(shop: Shop, corrected: bool = False) -> DataFrame:
     """Per stored customer: order, return and product counts, units, money, average order.
 
@@ -86,20 +102,23 @@ def customer_stats(shop: Shop, corrected: bool = False) -> DataFrame:
     lines = _customer_lines(shop)
     # One line of each order is marked, so that counting orders needs no distinct aggregate of its own.
     in_order = F.row_number().over(Window.partitionBy("order_id").orderBy("order_id"))
-    marked = lines.withColumn("first_line", (in_order == 1).cast("int"))
+    marked = lines.select("customer_id", "product_id", "quantity", amount().alias("money"), (in_order == 1).cast("int").alias("first_line"))
     if corrected:
-        item_count = F.sum("quantity")
-        money = F.sum(amount())
+        product_count, item_count, money = F.count_distinct("product_id"), F.sum("quantity"), F.sum("money")
     else:
-        item_count = F.sum_distinct("quantity")
-        money = F.sum_distinct(amount())
+        # Several distinct aggregates would shuffle a copy of every line for each.  A customer's
+        # lines are brought together once instead, and the first line with each value is marked there.
+        marked = marked.repartition("customer_id")
+        for value in ("product_id", "quantity", "money"):
+            nth = F.row_number().over(Window.partitionBy("customer_id", value).orderBy(value))
+            marked = marked.withColumn(f"new_{value}", F.when(nth == 1, F.col(value)))
+        product_count, item_count, money = F.count("new_product_id"), F.sum("new_quantity"), F.sum("new_money")
     line_stats = marked.groupBy("customer_id").agg(
-        F.count_distinct("product_id").alias("ordered_product_count"),
+        product_count.alias("ordered_product_count"),
         item_count.cast("long").alias("ordered_item_count"),
         money.alias("total_money"),
-        (F.sum(amount()) / F.sum("first_line")).alias("avg_money"))
-    returned = (shop.returns.select(F.col("order_item_id").alias("line_id"), "quantity")
-                .join(lines.select("line_id", "customer_id"), "line_id"))
+        (F.sum("money") / F.sum("first_line")).alias("avg_money"))
+    returned = _returns_by_buyer(shop, lines)
     return_qty = F.sum("quantity") if corrected else F.sum_distinct("quantity")
     return_stats = returned.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("return_count"),
@@ -151,13 +170,13 @@ def category_stats(shop: Shop, corrected: bool = False) -> DataFrame:
     ``q`` and each line is weighted by ``w = max(k, 1)``.  ``corrected``
     joins returns to their own line and counts distinct orders.
     """
-    lines = (shop.order_items.select(F.col("id").alias("line_id"), "order_id", "product_id",
-                                     "quantity", "price")
-             .join(shop.products.where(F.col("category_id").isNotNull())
-                   .select(F.col("id").alias("product_id"), "category_id"), "product_id"))
+    lines = shop.order_items.select(F.col("id").alias("line_id"), "order_id", "product_id", "quantity", "price")
+    categories = (shop.products.where(F.col("category_id").isNotNull())
+                  .select(F.col("id").alias("product_id"), "category_id"))
     if corrected:
         rets = shop.returns.groupBy("order_item_id").agg(
             F.count(F.lit(1)).alias("k"), F.sum("quantity").alias("q"))
+        lines = lines.join(categories, "product_id")
         joined = lines.join(rets, lines["line_id"] == rets["order_item_id"], "left")
         stats = joined.groupBy("category_id").agg(
             F.count_distinct("order_id").alias("order_count"),
@@ -168,14 +187,17 @@ def category_stats(shop: Shop, corrected: bool = False) -> DataFrame:
     else:
         rets = shop.returns.groupBy(F.col("order_id").alias("r_order_id")).agg(
             F.count(F.lit(1)).alias("k"), F.sum("quantity").alias("q"))
-        joined = (lines.join(rets, lines["order_id"] == rets["r_order_id"], "left")
-                  .withColumn("w", F.greatest(F.coalesce("k", F.lit(0)), F.lit(1))))
-        stats = joined.groupBy("category_id").agg(
+        # Orders first, then sums per product: lines stored by order are not shuffled, and products meet their sums only.
+        weighted = (lines.join(rets, lines["order_id"] == rets["r_order_id"], "left")
+                    .withColumn("w", F.greatest(F.coalesce("k", F.lit(0)), F.lit(1))))
+        sums = weighted.groupBy("product_id").agg(
             F.sum("w").alias("order_count"),
             F.sum(F.coalesce("k", F.lit(0))).alias("return_count"),
             F.sum(F.col("w") * F.col("quantity")).alias("ordered_item_count"),
             F.sum("q").alias("returned_items_count"),
             F.sum(F.col("w") * amount()).alias("total_money"))
+        stats = sums.join(categories, "product_id").groupBy("category_id").agg(
+            *[F.sum(c).alias(c) for c in sums.columns if c != "product_id"])
     return (shop.categories.select(F.col("id").alias("category_id"))
             .join(stats, "category_id", "left")
             .select("category_id",

@@ -469,11 +469,16 @@ def statistics_update(spark: SparkSession, base_dir: str) -> DataFrame:
     """Statistics as they stood before the order and return logs, and what these change in them."""
     shop, out = read_shop(spark, base_dir), new_run_dir(spark, "update_statistics")
     runs = [os.path.join(out, name) for name in ("orders", "returns")]
-    jobs.run_place_orders(shop, _orders_log(spark, base_dir), runs[0])
-    jobs.run_record_returns(shop, read_log(spark, base_dir, "return_requests"), runs[1])
     before, after = os.path.join(out, "before"), os.path.join(out, "after")
-    updates.write_statistics(shop, before)
-    return updates.update_statistics(shop, jobs.after_runs(shop, runs), [before], after)
+    with history.kept_by_order(shop) as kept:
+        jobs.run_place_orders(shop, _orders_log(spark, base_dir), runs[0])
+        stood = shop.with_tables(**kept.tables(later=False))
+        jobs.run_record_returns(stood, read_log(spark, base_dir, "return_requests"), runs[1])
+        updates.write_statistics(stood, before)
+        for run in runs:
+            kept.add({name: rows for name, rows in jobs.added_rows(spark, run).items() if name in history.ORDER_ID}, later=True)
+        now = jobs.after_runs(shop, runs).with_tables(**kept.tables(later=True))
+        return updates.update_statistics(shop.with_tables(**kept.tables(later=False)), now, [before], after)
 
 
 def statistics_refresh(spark: SparkSession, base_dir: str) -> DataFrame:

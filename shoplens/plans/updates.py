@@ -110,12 +110,13 @@ def _write_changes(before: Shop, after: Shop, folders: list[str], out_dir: str)
         after.customers.select(F.col("id").alias("customer_id")).join(before.customers.select(F.col("id").alias("customer_id")), "customer_id", "left_anti"))
         .distinct(), "touched-customers")
     theirs = after.orders.join(ids, "customer_id", "left_semi").select(F.col("id").alias("order_id"))
+    theirs = stored(theirs, "orders-of-touched-customers")
     buyers = _orders_only(after, theirs)
     # A return counts for the buyer of its line, even if it names another order.
-    returned = after.returns.join(buyers.order_items.select(F.col("id").alias("order_item_id")), "order_item_id", "left_semi")
-    buyers = buyers.with_tables(returns=returned, customers=after.customers.join(ids.withColumnRenamed("customer_id", "id"), "id", "left_semi"))
-
-    buyers = _kept(buyers)
+    lines = after.order_items.select("order_id", F.col("id").alias("order_item_id"))
+    astray = after.returns.join(lines, ["order_id", "order_item_id"], "left_anti").join(theirs, "order_id", "left_anti")
+    buyers = buyers.with_tables(returns=buyers.returns.unionByName(stored(astray, "returns").select(buyers.returns.columns)),
+                                customers=after.customers.join(ids.withColumnRenamed("customer_id", "id"), "id", "left_semi"))
     for name, (build, key) in STATISTICS.items():
         stood = current_statistics(before.orders.sparkSession, name, folders)
         now = build(buyers) if name == "customer_stats" else _moved(stood, build(old_part), build(new_part), key, SUMS[name])

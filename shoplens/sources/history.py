@@ -9,12 +9,16 @@ late it came, and to no month if its order is not stored.
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import ts_literal
+from shoplens.session import checkpoint_dir
 from shoplens.sources.tables import TABLE_FILES, TABLE_SCHEMAS, Shop
 
 #: Each stored table and its column with the order's id.
@@ -73,3 +77,50 @@ def stored_months(spark: SparkSession, shop: Shop, prefix: str, since: datetime
         return rows.select(*[name for name, _ in TABLE_SCHEMAS[table]])
 
     return shop.with_tables(**{table: read(table) for table in ORDER_ID})
+
+
+class OrdersKept:
+    """Orders, lines and returns stored in buckets of order ids, as they were and with rows that came later.
+
+    Joins on the order id shuffle none of the three.  There are at least as
+    many buckets as a shuffle has partitions, so that Spark brings other
+    tables to the buckets and not the buckets to them.  Orders keep the
+    columns that figures are made of.
+    """
+
+    COLUMNS = {table: [name for name, _ in TABLE_SCHEMAS[table]] for table in ORDER_ID} | {
+        "orders": ["id", "creation_time", "customer_id", "manager_id"]}
+
+    def __init__(self, shop: Shop) -> None:
+        self.spark = shop.orders.sparkSession
+        self.root = os.path.join(checkpoint_dir(self.spark), "tables", f"by-order-{uuid.uuid4().hex}")
+        self.prefix = os.path.basename(self.root).replace("-", "_")
+        self.buckets = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), -(-shop.order_items.count() // BUCKET_ROWS))
+
+    def add(self, tables: dict[str, DataFrame], later: bool) -> None:
+        for table, rows in tables.items():
+            key = ORDER_ID[table]
+            (rows.select(*self.COLUMNS[table]).repartition(self.buckets, key).withColumn("later", F.lit(int(later)))
+             .write.mode("append").partitionBy("later").bucketBy(self.buckets, key).sortBy(key).option("compression", "zstd")
+             .option("path", os.path.join(self.root, TABLE_FILES[table])).saveAsTable(_table_name(self.prefix, table)))
+
+    def tables(self, later: bool) -> dict[str, DataFrame]:
+        """The three tables with or without later rows."""
+        kept = {table: self.spark.table(_table_name(self.prefix, table)) for table in ORDER_ID}
+        return {table: (rows if later else rows.where("later = 0")).select(self.COLUMNS[table]) for table, rows in kept.items()}
+
+
+@contextmanager
+def kept_by_order(shop: Shop) -> Iterator[OrdersKept]:
+    """Store the shop's orders for a job that joins them many times; they are registered as tables while it lasts."""
+    spark, key = shop.orders.sparkSession, "spark.sql.requireAllClusterKeysForCoPartition"
+    kept, before = OrdersKept(shop), shop.orders.sparkSession.conf.get(key)
+    # Joins on the order id and another column can use the buckets, too.
+    spark.conf.set(key, "false")
+    try:
+        kept.add({table: getattr(shop, table) for table in ORDER_ID}, later=False)
+        yield kept
+    finally:
+        spark.conf.set(key, before)
+        for table in ORDER_ID:
+            spark.sql(f"DROP TABLE IF EXISTS {_table_name(kept.prefix, table)}")  # external: the files stay

@@ -13,7 +13,7 @@ from shoplens.functions.groups import linked_groups
 from shoplens.operators import changes, cohorts, stats
 from shoplens.plans import jobs, queries, updates
 from shoplens.session import new_run_dir
-from shoplens.sources.history import store_history, stored_months
+from shoplens.sources.history import kept_by_order, store_history, stored_months
 from shoplens.sources.tables import read_log, read_shop
 from tests.conftest import assert_same_rows, table_dir
 from tests.test_written_jobs import last_run
@@ -74,6 +74,28 @@ def test_updated_statistics_equal_those_counted_afresh(spark, small):
     assert {r["rows_changed"] for r in same.collect()} == {0}
 
 
+def test_statistics_of_kept_orders_shuffle_no_table_by_order(spark, small):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    with kept_by_order(small) as kept:
+        shop = small.with_tables(**kept.tables(later=False))
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            for build in (stats.customer_stats, stats.category_stats, stats.sales_by_month):
+                assert "hashpartitioning(order_id" not in plan(build(shop)) and "Expand" not in plan(build(shop)), build
+            assert_same_rows(stats.customer_stats(shop), stats.customer_stats(small).collect())
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        kept.add({"orders": small.orders.limit(3)}, later=True)
+        assert kept.tables(later=True)["orders"].count() == small.orders.count() + 3
+        assert kept.tables(later=False)["orders"].count() == small.orders.count()
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("by_order_")]
+
+
+def test_returns_that_name_another_order_count_for_the_buyer_of_their_line(spark, small):
+    astray = small.with_tables(returns=small.returns.withColumn("order_id", F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("order_id"))))
+    assert_same_rows(stats.customer_stats(astray), stats.customer_stats(small).collect())
+
+
 def test_product_versions(spark, small):
     base = table_dir("sf0.001")
     log = read_log(spark, base, "change_requests")
